@@ -106,26 +106,37 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
 _RUNS: dict[str, TrainingRun] = {}
 
 
+def _run_key(spark: SparkSession, data_dir: str) -> str:
+    return f"{shared_root(spark)}|{_fingerprint(spark, data_dir)}"
+
+
+def _remember(spark: SparkSession, data_dir: str, run: TrainingRun) -> TrainingRun:
+    """Record a finished run as the stored model of this history, loading it back."""
+    key = _run_key(spark, data_dir)
+    if key not in _RUNS:
+        run.model = models.load_version(f"{run.root}/models", MODEL_NAME, run.version)
+        _RUNS[key] = run
+    return _RUNS[key]
+
+
 def stored_model(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The model trained from this history, trained and stored on first use.
+    """The model saved by a training run on this history, loaded from its version.
 
-    The stored run lives under the shared folder, keyed by the history
-    file's identity; later calls load the stored version and split.
+    If no run on this history has been stored under the shared folder yet,
+    one is run first.  Runs are keyed by the history file's identity.
     """
-    key = f"{shared_root(spark)}|{_fingerprint(spark, data_dir)}"
+    key = _run_key(spark, data_dir)
     if key in _RUNS:
         return _RUNS[key]
-    root = f"{shared_root(spark)}/model-store-{_fingerprint(spark, data_dir)}"
-    run = run_training(spark, data_dir, f"{root}/{hashlib.md5(root.encode()).hexdigest()[:6]}")
-    loaded = models.load_version(f"{run.root}/models", MODEL_NAME, run.version)
-    run.model = loaded
-    _RUNS[key] = run
-    return run
+    run = run_training(spark, data_dir, work_dir(spark, "train"))
+    return _remember(spark, data_dir, run)
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feature table 80/20, fit the forest, score, register and log."""
-    return run_training(spark, data_dir, work_dir(spark, "train")).result(spark)
+    run = run_training(spark, data_dir, work_dir(spark, "train"))
+    _remember(spark, data_dir, run)
+    return run.result(spark)
 
 
 def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
