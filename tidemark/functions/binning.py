@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 BELOW = -1
 ABOVE = -2
 MISSING = -3
+UNBINNED = -4  # a present value compared against a baseline that has no range
 
 
 def _c(x) -> Column:
@@ -43,9 +44,10 @@ def edges_array(lo, hi, bins: int) -> Column:
 
 
 def bin_code(x, lo, hi, bins: int) -> Column:
-    """Bin of ``x`` (0 .. bins-1), or BELOW / ABOVE / MISSING.
+    """Bin of ``x`` (0 .. bins-1), or BELOW / ABOVE / MISSING / UNBINNED.
 
-    MISSING covers NULL and NaN; BELOW and ABOVE are values outside [lo, hi].
+    MISSING covers NULL and NaN; BELOW and ABOVE are values outside [lo, hi];
+    UNBINNED is a value met with no baseline range at all.
     """
     xc = _c(x).cast("double")
     lo_c, hi_c = _c(lo).cast("double"), _c(hi).cast("double")
@@ -55,7 +57,7 @@ def bin_code(x, lo, hi, bins: int) -> Column:
     for term in inner[1:]:
         index = index + term
     return (F.when(xc.isNull() | F.isnan(xc), F.lit(MISSING))
-            .when(lo_c.isNull() | hi_c.isNull(), F.lit(None))
+            .when(lo_c.isNull() | hi_c.isNull(), F.lit(UNBINNED))
             .when(xc < lo_c, F.lit(BELOW))
             .when(xc > hi_c, F.lit(ABOVE))
             .otherwise(index)).cast("int")
