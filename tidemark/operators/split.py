@@ -18,8 +18,13 @@ The cut falls at ``(h*, k*)`` with ``r`` of the rows keyed ``k*`` still
 needed.  When only some copies of ``k*`` are needed (a repeated key), those
 rows are counted per input partition and each partition marks a quota of
 its own copies, so even a key holding a third of the table never lands in
-one task.  The input must be deterministic (a table scan or checkpoint) for
-that last step, which is why callers pass stored tables.
+one task.
+
+The keyed input (the caller's columns plus ``k`` and ``h``) is checkpointed
+once into the shared folder: the counting rounds then read it instead of
+re-hashing the source, and the per-partition marking sees the same rows in
+the same partitions however often a task is retried.  Callers select only
+the columns they need before splitting, which keeps that copy small.
 
 ``fold_of`` gives the hash-modulo folds used for cross-validation, and
 ``share_split`` the shuffle-free approximate split ``u < share``.
@@ -36,6 +41,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.hashing import md5_bucket32
 from tidemark.functions.timeutil import epoch_micros
+from tidemark.session import cut_lineage
 from tidemark.schema import BATCH_COLUMN, CLEAN_COLUMNS, ID_COLUMN, LANDED_COLUMN
 
 _BUCKET_BITS = 16
@@ -83,7 +89,8 @@ def _walk(counts: list[tuple], need: int):
 def exact_split(df: DataFrame, key: Column, share: float = 0.2, seed: int = 42,
                 salt: str = "split", side: str = "side") -> DataFrame:
     """Add ``side`` = 'test' for the first ``ceil(share*n)`` rows by (h, k), else 'train'."""
-    keyed = df.withColumn("_k", key).withColumn("_h", md5_bucket32(F.col("_k"), seed, salt))
+    keyed = cut_lineage(
+        df.withColumn("_k", key).withColumn("_h", md5_bucket32(F.col("_k"), seed, salt)))
     buckets = sorted((r[0], r[1]) for r in keyed.groupBy(
         F.shiftright("_h", 32 - _BUCKET_BITS).alias("b")).count().collect())
     n = sum(c for _, c in buckets)

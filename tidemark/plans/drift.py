@@ -15,7 +15,8 @@ from tidemark.operators.categorical import categorical_psi as _categorical_psi
 from tidemark.operators.quantile_psi import quantile_bin_psi as _quantile_bin_psi
 from tidemark.operators.synthesis import perturb_gaussian
 from tidemark.schema import (BATCH_COLUMN, CATEGORY_COLUMNS, CLEAN_COLUMNS, FEATURE_COLUMNS,
-                             WATCHED_COLUMNS)
+                             ID_COLUMN, LANDED_COLUMN, WATCHED_COLUMNS)
+from tidemark.session import cut_lineage
 from tidemark.sources import tables
 
 FIRST_QUARTER = (20260101, 20260331)
@@ -73,7 +74,8 @@ def drift_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_check_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of all 19 encoded features, cleaned history against the cleaned batch."""
     codebooks = tables.domains(spark, data_dir).codebooks
-    base = cleaning.clean_features(tables.history(spark, data_dir), codebooks)
+    # The cleaned history is read twice (range, then counts): clean it once.
+    base = cut_lineage(cleaning.clean_features(tables.history(spark, data_dir), codebooks))
     cur = cleaning.clean_features(tables.batch(spark, data_dir), codebooks)
     return psi.drift_report(base, cur, FEATURE_COLUMNS)
 
@@ -111,7 +113,8 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     value reports ``null_in_baseline`` rather than a score.
     """
     hist = tables.history(spark, data_dir)
-    train = split.exact_split(hist, split.raw_row_key(hist)).filter(F.col("side") == "train")
+    needed = hist.select(ID_COLUMN, BATCH_COLUMN, LANDED_COLUMN, *WATCHED_COLUMNS)
+    train = split.exact_split(needed, split.raw_row_key(needed)).filter(F.col("side") == "train")
     return psi.drift_report(train, tables.batch(spark, data_dir), WATCHED_COLUMNS)
 
 

@@ -301,7 +301,7 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw history row with its side of the exact, seeded 80/20 split."""
-    hist = tables.history(spark, data_dir)
+    hist = tables.history(spark, data_dir).select("customerID", BATCH_COLUMN, "recorded_at")
     sided = split.exact_split(hist, split.raw_row_key(hist))
     return sided.select("customerID", BATCH_COLUMN, "recorded_at", "side")
 

@@ -76,12 +76,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where a plan is read several times (model fitting, iterative
-    selection) so that recomputation after a lost executor starts from
-    reliable storage instead of re-running the whole upstream plan.
+def cut_lineage(df, name: str = "stage"):
+    """Store ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used where a plan is read several times (ranges then counts, counting
+    rounds of a split) so that it is computed once, and so that a retried
+    task reads the same stored rows instead of re-running the upstream plan.
+    The stored copy is columnar, so later reads prune columns and push
+    filters like any table scan.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
