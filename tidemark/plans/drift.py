@@ -135,3 +135,39 @@ def drift_injection_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     shifted = perturb_gaussian(day, "MonthlyCharges", 15.0, 125.0, center=110.0, seed=42)
     return psi.drift_report(base, shifted.select(*CLEAN_COLUMNS), WATCHED_COLUMNS).select(
         "feature", "psi", "drifted", "status")
+
+
+def _week_start(batch_id) -> "F.Column":
+    from tidemark.functions.timeutil import batch_day
+    day = batch_day(batch_id)
+    return F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+
+
+def psi_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of each watched column per week (Monday start) against the first quarter.
+
+    Slow drift that no single day shows builds up week over week; the
+    baseline is fixed, so the weekly values are comparable with each other.
+    """
+    hist = tables.history(spark, data_dir)
+    base = cleaning.drop_incomplete(_between(hist, FIRST_QUARTER))
+    weeks = (cleaning.complete_rows(hist, CLEAN_COLUMNS)
+             .select(_week_start(F.col(BATCH_COLUMN)).alias("week_start"), *CLEAN_COLUMNS))
+    stats = psi.compare(base, weeks, WATCHED_COLUMNS, current_keys=["week_start"])
+    return stats.select("week_start", "feature", F.col("cur_rows").alias("rows"),
+                        "psi", "drifted", "status")
+
+
+def retrain_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily batch: how many watched columns drifted against the history, and the action.
+
+    Replays the service's retrain gate over every batch of the history: a
+    batch with any drifted column would have triggered a retrain.
+    """
+    per = psi_per_batch(spark, data_dir)
+    return per.groupBy(BATCH_COLUMN).agg(
+        F.max("rows").alias("rows"),
+        F.count_if("drifted").alias("n_drifted"),
+        F.array_sort(F.collect_list(F.when(F.col("drifted"), F.col("feature"))))
+        .alias("drifted_columns")).withColumn(
+        "action", F.when(F.col("n_drifted") > 0, F.lit("retrain")).otherwise(F.lit("none")))
