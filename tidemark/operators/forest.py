@@ -50,9 +50,25 @@ def forest_pipeline(features: Sequence[str] = FEATURE_COLUMNS, label: str = LABE
     return Pipeline(stages=[assembler, forest])
 
 
+def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give a small input at least one partition per task slot.
+
+    Tree induction makes one pass over the data per tree level, so an input
+    that arrives in a few partitions (a small table after adaptive
+    coalescing) would train on a few cores.  Rows are placed by a hash of
+    their values, so the same rows land in the same partitions on every
+    run and a refit reproduces the model.  Large inputs already have more
+    partitions than slots and are left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *[F.col(c) for c in columns])
+
+
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS,
                label: str = LABEL_COLUMN, settings: ForestSettings = DEFAULT) -> PipelineModel:
-    data = train.withColumn(label, F.col(label).cast("double"))
+    data = spread(train, [*features, label]).withColumn(label, F.col(label).cast("double"))
     return forest_pipeline(features, label, settings).fit(data)
 
 
