@@ -48,6 +48,9 @@ class PsiSettings:
 
 DEFAULT = PsiSettings()
 
+# Largest number of keyed bound rows (one per key) that is broadcast.
+_BROADCAST_KEYS = 200_000
+
 
 def _as_double(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return df.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
@@ -110,6 +113,10 @@ def bin_code_counts(df: DataFrame, columns: Sequence[str], bins: int, *,
         bound_keys = list(bound_keys)
         wide = (keyed_bounds.groupBy(*bound_keys).pivot("feature", list(columns))
                 .agg(F.first("lo").alias("lo"), F.first("hi").alias("hi")))
+        # One row per key: broadcast it when the count says it is small, so the
+        # large side is never shuffled by a key that may be heavily skewed.
+        if wide.count() <= _BROADCAST_KEYS:
+            wide = F.broadcast(wide)
         joined = df.select(*keys, *columns).join(wide, bound_keys, "left")
         codes = _code_columns(columns, bins, lambda c: F.col(f"{c}_lo"),
                               lambda c: F.col(f"{c}_hi"))
