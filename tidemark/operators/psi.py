@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.binning import ABOVE, BELOW, MISSING, bin_code
+from tidemark.session import cut_lineage
 
 STATUS_OK = "ok"
 STATUS_NULL_BASELINE = "null_in_baseline"
@@ -234,7 +235,8 @@ def compare(baseline: DataFrame, current: DataFrame, columns: Sequence[str],
         else:
             stats = base_side.join(cur_arr, ["feature"], "left")
     else:
-        keyed = column_bounds(baseline, columns, shared_keys)
+        # Small (keys x columns rows) and read up to four times: store it once.
+        keyed = cut_lineage(column_bounds(baseline, columns, shared_keys), "psi-bounds")
         base = bin_code_counts(baseline, columns, bins, keys=shared_keys,
                                keyed_bounds=keyed, bound_keys=shared_keys)
         cur = bin_code_counts(current, columns, bins, keys=shared_keys,
