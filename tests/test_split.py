@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.operators import split
@@ -50,3 +52,14 @@ def test_folds_cover_every_row_once(spark):
     df = spark.range(3000).select(F.col("id").cast("string").alias("k"))
     counts = df.groupBy(split.fold_of(F.col("k"), 3).alias("f")).count().collect()
     assert sum(r["count"] for r in counts) == 3000 and len(counts) == 3
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.text(alphabet="abc", min_size=0, max_size=3), min_size=1, max_size=60),
+       share=st.sampled_from([0.1, 0.2, 0.5, 0.9]), seed=st.integers(0, 5))
+def test_split_sizes_on_generated_keys(spark, keys, share, seed):
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(3)
+    out = split.exact_split(df, F.col("k"), share=share, seed=seed)
+    sides = _sides(out)
+    assert sides.get("test", 0) == math.ceil(share * len(keys))
+    assert sides.get("test", 0) + sides.get("train", 0) == len(keys)
