@@ -235,7 +235,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "roundtrip")
     table = cleaning_jobs.build_feature_table(spark, data_dir, f"{root}/features")
     sided = split_table(table, f"{root}/split")
-    model = forest.fit_forest(sided.filter(F.col("side") == "train"))
+    model = forest.fit_forest(sided.filter(F.col("side") == "train").drop("side"))
     version = models.next_version(tables.model_runs(spark, data_dir), MODEL_NAME)
     models.save_version(model, f"{root}/models", MODEL_NAME, version, spark)
     loaded = models.load_version(f"{root}/models", MODEL_NAME, version)
@@ -324,7 +324,9 @@ def merge_into_feature_table(table_path: str, rows: DataFrame) -> int:
     n_batch = batch.count()
     probe = F.broadcast(batch) if n_batch <= _BROADCAST_BATCH_ROWS else batch
     held = table.join(probe, CLEAN_COLUMNS, "left_semi")
-    fresh = batch.join(held, CLEAN_COLUMNS, "left_anti")
+    # Stored before the append, so the rows written never depend on a
+    # re-read of the table they are being added to.
+    fresh = cut_lineage(batch.join(held, CLEAN_COLUMNS, "left_anti"), "merge-new-rows")
     added = fresh.count()
     if added:
         fresh.write.mode("append").parquet(table_path)
