@@ -18,7 +18,7 @@ Execution: the baseline range is one global aggregate (one row per column,
 so collecting it is bounded by the number of columns).  Each side is then
 turned into one integer bin code per column and counted with a single
 grouped aggregate; partial aggregation keeps the shuffle at
-``groups x columns x (B + 3)`` rows whatever the table size.  The PSI
+``groups x columns x (B + 4)`` rows whatever the table size.  The PSI
 arithmetic runs on those small rows with array functions.  Comparisons can
 be keyed (per batch, per segment): keyed baselines join their bounds to the
 rows on the key, a global baseline uses literal edges.
