@@ -31,7 +31,7 @@ class ForestSettings:
     candidates: str = "4"
     max_bins: int = 32
     min_instances: int = 1
-    memory_mb: int = 1024
+    memory_mb: int = 256
 
 
 DEFAULT = ForestSettings()
