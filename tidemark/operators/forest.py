@@ -31,14 +31,40 @@ class ForestSettings:
     candidates: str = "4"
     max_bins: int = 32
     min_instances: int = 1
-    memory_mb: int = 256
+    memory_mb: int | None = None  # None: sized from the task heap
 
 
 DEFAULT = ForestSettings()
 
 
+def _heap_mb(text: str) -> int:
+    """A JVM memory string in MiB; a bare number is MiB, as Spark reads it."""
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def aggregation_memory_mb(spark) -> int:
+    """Memory for one pass of split statistics, sized from the heap a task can use.
+
+    A quarter of each task slot's share of the executor heap, kept between
+    MLlib's default of 256 MB and 1 GB: deeper groups of nodes per pass mean
+    fewer passes over the data, but must never crowd out the cached rows.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap = int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
+        slots = sc.defaultParallelism
+    else:
+        heap = _heap_mb(sc.getConf().get("spark.executor.memory", "1g"))
+        slots = int(sc.getConf().get("spark.executor.cores", "1"))
+    return int(max(256, min(1024, heap // (4 * max(1, slots)))))
+
+
 def forest_pipeline(features: Sequence[str] = FEATURE_COLUMNS, label: str = LABEL_COLUMN,
-                    settings: ForestSettings = DEFAULT) -> Pipeline:
+                    settings: ForestSettings = DEFAULT, memory_mb: int = 256) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
     forest = RandomForestClassifier(
         labelCol=label, featuresCol=VECTOR, numTrees=settings.num_trees,
@@ -46,7 +72,7 @@ def forest_pipeline(features: Sequence[str] = FEATURE_COLUMNS, label: str = LABE
         featureSubsetStrategy=settings.candidates, impurity="gini", bootstrap=True,
         subsamplingRate=1.0, maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances, cacheNodeIds=True,
-        maxMemoryInMB=settings.memory_mb)
+        maxMemoryInMB=settings.memory_mb or memory_mb)
     return Pipeline(stages=[assembler, forest])
 
 
@@ -69,7 +95,8 @@ def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS,
                label: str = LABEL_COLUMN, settings: ForestSettings = DEFAULT) -> PipelineModel:
     data = spread(train, [*features, label]).withColumn(label, F.col(label).cast("double"))
-    return forest_pipeline(features, label, settings).fit(data)
+    budget = aggregation_memory_mb(train.sparkSession)
+    return forest_pipeline(features, label, settings, budget).fit(data)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
