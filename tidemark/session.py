@@ -76,6 +76,38 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+class Workspace:
+    """Tables that one run of a job stores between its steps.
+
+    They lie in a new folder under the shared one, so a lost executor costs a
+    re-read and not a re-computation.  ``drop`` removes a table as soon as no
+    later step reads it; only tables stored through this object can be dropped.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = work_dir(spark, job)
+        self._stored: set[str] = set()
+
+    def store(self, df, name: str):
+        """Write ``df`` as the table ``name`` and return the stored rows."""
+        path = f"{self.root}/{name}"
+        df.write.option("compression", "zstd").parquet(path)
+        self._stored.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables stored earlier in this run."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            if name not in self._stored:
+                raise KeyError(f"{name} was not stored in this run")
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(conf).delete(path, True)
+            self._stored.remove(name)
+
+
 def cut_lineage(df, name: str = "stage"):
     """Store ``df`` as a Parquet table in the shared folder and read it back.
 
