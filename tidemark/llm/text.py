@@ -83,16 +83,21 @@ def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, at)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data)),
+              out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers_of(_UNBASE, len(data))[starts])
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and each text's first word in that list."""
+    """A hash of every lower-cased word, and each text's first word in that list."""
     data, at = buffers(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
     starts, ends, words = word_bounds(data, at)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data)),
-              out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers_of(_UNBASE, len(data))[starts]), words
+    return word_hashes(LOWER[data], starts, ends), words
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
