@@ -71,18 +71,19 @@ def _covered() -> Column:
         lambda seen: seen["n"])
 
 
-def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: its id, measurements and ``failed_rules``.
+def ledger(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each row of ``docs (doc_id, text)``: its id, measurements and ``failed_rules``.
 
+    Columns named in ``carried`` come along; their names must not be a measurement's.
     A null text measures as an empty one.  Repeated rows and null ids are
     measured like any other row.
     """
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def count(pattern: str) -> Column:
         return F.regexp_count("text", F.lit(pattern)).cast("long")
 
-    split = docs.select(F.col(id_column).alias("doc_id"), text.alias("text")).withColumn(
+    split = docs.select("doc_id", text.alias("text"), *carried).withColumn(
         "words", F.array_remove(F.split("text", _BLANK + "+"), "")).withColumn(
         "n_words", F.size("words").cast("long")).withColumn(
         "lines", F.filter(F.split("text", "\n"), lambda line: F.btrim(
@@ -90,7 +91,7 @@ def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         "high", F.expr("shiftleft(-1L, length(bin(n_words)))"))
     windows = split.withColumn("windows", _windows())
     measured = windows.withColumn("repeated", _repeated()).select(
-        "doc_id", "n_words",
+        "doc_id", *carried, "n_words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count(r"[#*$%&|<>]").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
