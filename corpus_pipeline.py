@@ -25,10 +25,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail a rule of the current quality policy."""
+    """Drop documents that fail a rule of the current quality policy.
+
+    The ledger is stored beside the documents, so the policy reads stored bits.
+    """
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
-    return ledger(rows, carried=("document",)).filter(~fails(POLICIES[CURRENT_POLICY])).select(
-        "document.*")
+    stored = Workspace(spark, "quality").store(
+        ledger(rows, carried=("document",)).select("document", "failed_rules"), "ledger")
+    return stored.filter(~fails(POLICIES[CURRENT_POLICY])).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
