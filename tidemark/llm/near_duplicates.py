@@ -112,13 +112,21 @@ def _confirm(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
 
 
 def _far_apart(a: str, b: str) -> Column:
-    """Whether two bit sketches rule out a similarity of 80%.
+    """Whether two sketches rule out a similarity of 80%.
 
-    At 80%, a tenth of the bits differ; the bound lies six deviations above.
+    Slots then differ with a chance of a fifth, and a sixteenth of these agree
+    in the four bits kept.  The bound lies 4.5 deviations above, which a pair
+    just at 80% exceeds 3 times in a million.
     """
-    differing = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SLOTS // 64)),
-                    F.lit(0))
-    return differing > int(SLOTS * 0.1 + 6 * (SLOTS * 0.09) ** 0.5)
+    def differing(i: int) -> Column:
+        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    chance = 0.2 * 15 / 16
+    bound = SLOTS * chance + 4.5 * (SLOTS * chance * (1 - chance)) ** 0.5
+    return sum((differing(i) for i in range(SLOTS // 16)), F.lit(0)) > int(bound)
 
 
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings(),

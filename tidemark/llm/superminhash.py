@@ -79,6 +79,6 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:
-    """One bit of every slot, packed into 64-bit words."""
-    bits = (mix(signature) & np.uint64(1)).astype(np.uint8)
-    return np.packbits(bits, axis=1).view(np.int64)
+    """Four bits of every slot, packed into 64-bit words."""
+    bits = (mix(signature) & np.uint64(15)).astype(np.uint8)
+    return np.ascontiguousarray(bits[:, ::2] << 4 | bits[:, 1::2]).view(np.int64)
