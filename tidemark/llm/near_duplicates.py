@@ -3,8 +3,8 @@
 Documents with the same shingle set form one class, and only a class's smallest
 id goes on.  Classes that share a band of signature slots are candidates.  A
 bucket of candidates is not expanded into pairs: its members are first checked
-against one pivot, the member that shares most buckets with others.  Members
-that end up in the pivot's component need no further check; only what is left
+against a few pivots, above all the member that shares most buckets with others.
+Members that end up in that pivot's component need no further check; only what is left
 over is compared with the rest of its bucket, behind a bit sketch.  Every link
 is confirmed on the full shingle sets.
 """
@@ -41,6 +41,8 @@ class NearDuplicateSettings:
     band_rows: int = 8
     #: Tasks that share the comparisons of one pivot.
     pivot_tasks: int = 64
+    #: Pivots of a bucket besides the one that shares most buckets.
+    more_pivots: int = 4
 
 
 def _described(words: int, band_rows: int):
@@ -114,19 +116,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
 def _far_apart(a: str, b: str) -> Column:
     """Whether two sketches rule out a similarity of 80%.
 
-    Slots then differ with a chance of a fifth, and a sixteenth of these agree
-    in the four bits kept.  The bound lies 4.5 deviations above, which a pair
-    just at 80% exceeds 3 times in a million.
+    Slots then differ with a chance of a fifth, and a quarter of these agree in
+    the two bits kept.  The bound lies 4.5 deviations above, which a pair just
+    at 80% exceeds 3 times in a million.
     """
-    def differing(i: int) -> Column:
-        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        bits = bits.bitwiseOR(F.shiftright(bits, 1))
-        bits = bits.bitwiseOR(F.shiftright(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-
-    chance = 0.2 * 15 / 16
+    words = SLOTS // 64
+    chance = 0.2 * 3 / 4
     bound = SLOTS * chance + 4.5 * (SLOTS * chance * (1 - chance)) ** 0.5
-    return sum((differing(i) for i in range(SLOTS // 16)), F.lit(0)) > int(bound)
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]).bitwiseOR(
+        F.col(a)[words + i].bitwiseXOR(F.col(b)[words + i]))) for i in range(words)),
+        F.lit(0)) > int(bound)
 
 
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings(),
@@ -151,14 +150,22 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     met = keyed.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     buckets = space.store(keyed.join(met, "band"), "buckets")
     degree = buckets.groupBy("id").agg(F.sum("members").alias("degree"))
-    pivots = (buckets.join(degree, "id").groupBy("band")
-              .agg(F.max(F.struct("degree", "id")).getField("id").alias("pivot")))
-    stars = space.store(buckets.select("band", "id").join(pivots, "band"), "stars")
+    # Further pivots come first in random orders of all documents, so neighbouring buckets
+    # agree on them; they join what the first pivot is too far from.
+    others = [F.min(F.struct(F.xxhash64("id", F.lit(i)), "id")).getField("id")
+              for i in range(settings.more_pivots)]
+    chosen = space.store(buckets.join(degree, "id").groupBy("band").agg(
+        F.max(F.struct("degree", "id")).getField("id").alias("pivot"),
+        F.array(*others).alias("more")), "pivots")
+    stars = space.store(buckets.select("band", "id").join(
+        chosen.select("band", "pivot"), "band"), "stars")
+    compared = buckets.select("band", "id").join(chosen.select("band", F.explode(F.array_distinct(
+        F.concat(F.array("pivot"), "more"))).alias("pivot")), "band")
 
     texts = space.store(source.filter("id is not null").join(
         buckets.select("id").distinct(), "id", "left_semi"), "texts")
     links = space.store(_confirm(
-        stars.filter("id <> pivot").select("pivot", "id").distinct(), texts, settings), "links")
+        compared.filter("id <> pivot").select("pivot", "id").distinct(), texts, settings), "links")
 
     parts = components(links, space, "parts").withColumnRenamed("node", "id")
     parts = space.store(parts, "pivot-parts")
@@ -170,9 +177,9 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
         named.select("id", "sketch"), "id").select(
         "band", F.col("id").alias("x"), F.col("component").alias("x_part"),
         F.col("sketch").alias("x_bits"))
-    others = mixed.join(left_over.select("band").distinct(), "band", "left_semi").filter(
+    rest = mixed.join(left_over.select("band").distinct(), "band", "left_semi").filter(
         "id <> pivot").join(named.select("id", "sketch"), "id")
-    missed = (left_over.join(others, "band")
+    missed = (left_over.join(rest, "band")
               .filter((F.col("x_part") != F.col("component"))
                       & ((F.col("component") == F.col("head")) | (F.col("x") < F.col("id")))
                       & ~_far_apart("x_bits", "sketch"))

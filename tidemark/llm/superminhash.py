@@ -79,6 +79,8 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:
-    """Four bits of every slot, packed into 64-bit words."""
-    bits = (mix(signature) & np.uint64(15)).astype(np.uint8)
-    return np.ascontiguousarray(bits[:, ::2] << 4 | bits[:, 1::2]).view(np.int64)
+    """Two bits of every slot: the slots' first bits in 64-bit words, then their second bits."""
+    mixed = mix(signature)
+    planes = [np.packbits((mixed >> np.uint64(i) & np.uint64(1)).astype(np.uint8), axis=1)
+              for i in range(2)]
+    return np.concatenate(planes, axis=1).view(np.int64)
