@@ -120,7 +120,7 @@ def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.n
 
     values, vectors = np.linalg.eigh(_summed(texts, strength).reshape(width, width))
     values, vectors = values[-dimensions:], vectors[:, -dimensions:]
-    return (basis @ vectors / np.sqrt(np.maximum(values, values[-1] * 1e-9))).astype(np.float32)
+    return (basis @ vectors / np.sqrt(np.maximum(values, max(values[-1] * 1e-9, 1e-30)))).astype(np.float32)
 
 
 class Items:
