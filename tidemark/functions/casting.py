@@ -7,7 +7,7 @@ columns, so the cast first checks the text against the number grammar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction, optional exponent; surrounding
@@ -34,7 +34,10 @@ def lenient_float(column: Column | str, target: str = "float") -> Column:
             .otherwise(plain_number_text(c).try_cast(target)))
 
 
-def narrow(column: Column | str, target: str = "float") -> Column:
-    """Narrow a numeric column (double -> float rounds to nearest)."""
-    c = F.col(column) if isinstance(column, str) else column
-    return c.cast(target)
+def number_of(df: DataFrame, column: str, target: str = "float") -> Column:
+    """A column of ``df`` as a number: text leniently, numbers by a plain cast.
+
+    The plain cast keeps infinity and saves the pattern checks.
+    """
+    return (lenient_float(column, target) if dict(df.dtypes)[column] == "string"
+            else F.col(column).cast(target))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.casting import lenient_float
+from tidemark.functions.casting import number_of
 from tidemark.functions.encoding import binary_code, codebook_code, service_code
 from tidemark.schema import (BINARY_COLUMNS, CHARGE_COLUMNS, CLEAN_COLUMNS,
                              NON_ATTRIBUTE_COLUMNS, SERVICE_COLUMNS)
@@ -92,7 +92,7 @@ def encode_service(df: DataFrame, columns: Sequence[str] = SERVICE_COLUMNS) -> D
 
 def cast_charges(df: DataFrame, columns: Sequence[str] = CHARGE_COLUMNS) -> DataFrame:
     """Both charges as 32-bit floats; text that is not a number becomes NULL."""
-    return df.withColumns({c: lenient_float(c) for c in columns if c in df.columns})
+    return df.withColumns({c: number_of(df, c) for c in columns if c in df.columns})
 
 
 def encode_features(df: DataFrame, codebooks: Codebooks) -> DataFrame:
@@ -102,7 +102,7 @@ def encode_features(df: DataFrame, codebooks: Codebooks) -> DataFrame:
              if c in kinds}
     for c in CHARGE_COLUMNS:
         if c in kinds:
-            exprs[c] = lenient_float(c)
+            exprs[c] = number_of(df, c)
     return df.withColumns(exprs)
 
 

@@ -31,40 +31,16 @@ class ForestSettings:
     candidates: str = "4"
     max_bins: int = 32
     min_instances: int = 1
-    memory_mb: int | None = None  # None: sized from the task heap
+    # Both change the trees, so they are settings and don't follow the machine.
+    memory_mb: int = 256
+    partitions: int = 32
 
 
 DEFAULT = ForestSettings()
 
 
-def _heap_mb(text: str) -> int:
-    """A JVM memory string in MiB; a bare number is MiB, as Spark reads it."""
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
-def aggregation_memory_mb(spark) -> int:
-    """Memory for one pass of split statistics, sized from the heap a task can use.
-
-    A quarter of each task slot's share of the executor heap, kept between
-    MLlib's default of 256 MB and 1 GB: deeper groups of nodes per pass mean
-    fewer passes over the data, but must never crowd out the cached rows.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap = int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
-        slots = sc.defaultParallelism
-    else:
-        heap = _heap_mb(sc.getConf().get("spark.executor.memory", "1g"))
-        slots = int(sc.getConf().get("spark.executor.cores", "1"))
-    return int(max(256, min(1024, heap // (4 * max(1, slots)))))
-
-
 def forest_pipeline(features: Sequence[str] = FEATURE_COLUMNS, label: str = LABEL_COLUMN,
-                    settings: ForestSettings = DEFAULT, memory_mb: int = 256) -> Pipeline:
+                    settings: ForestSettings = DEFAULT) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
     forest = RandomForestClassifier(
         labelCol=label, featuresCol=VECTOR, numTrees=settings.num_trees,
@@ -72,31 +48,24 @@ def forest_pipeline(features: Sequence[str] = FEATURE_COLUMNS, label: str = LABE
         featureSubsetStrategy=settings.candidates, impurity="gini", bootstrap=True,
         subsamplingRate=1.0, maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances, cacheNodeIds=True,
-        maxMemoryInMB=settings.memory_mb or memory_mb)
+        maxMemoryInMB=settings.memory_mb)
     return Pipeline(stages=[assembler, forest])
 
 
-def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give a small input at least one partition per task slot.
+def laid_out(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
+    """The same rows in the same partitions and order, however ``df`` holds them.
 
-    Tree induction makes one pass over the data per tree level, so an input
-    that arrives in a few partitions (a small table after adaptive
-    coalescing) would train on a few cores.  Rows are placed by a hash of
-    their values, so the same rows land in the same partitions on every
-    run and a refit reproduces the model.  Large inputs already have more
-    partitions than slots and are left alone.
+    Bagging draws by partition and position, so this makes a refit on the same
+    rows return the same trees on any machine.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *[F.col(c) for c in columns])
+    return df.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS,
                label: str = LABEL_COLUMN, settings: ForestSettings = DEFAULT) -> PipelineModel:
-    data = spread(train, [*features, label]).withColumn(label, F.col(label).cast("double"))
-    budget = aggregation_memory_mb(train.sparkSession)
-    return forest_pipeline(features, label, settings, budget).fit(data)
+    data = laid_out(train, [*features, label], settings.partitions).withColumn(
+        label, F.col(label).cast("double"))
+    return forest_pipeline(features, label, settings).fit(data)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ class PsiSettings:
 
 DEFAULT = PsiSettings()
 
-# Largest number of keyed bound rows (one per key) that is broadcast.
-_BROADCAST_KEYS = 200_000
+# Columns binned by one aggregate: the generated method of many more is too long for the
+# JVM to compile.
+_BINNED_TOGETHER = 6
 
 
 def _as_double(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -105,6 +107,12 @@ def bin_code_counts(df: DataFrame, columns: Sequence[str], bins: int, *,
     keyed by ``bound_keys`` (a subset of ``keys``) that is joined to the rows.
     """
     keys = list(keys)
+    if len(columns) > _BINNED_TOGETHER:
+        parts = [bin_code_counts(df, columns[i:i + _BINNED_TOGETHER], bins, keys=keys,
+                                 literal_bounds=literal_bounds, keyed_bounds=keyed_bounds,
+                                 bound_keys=bound_keys)
+                 for i in range(0, len(columns), _BINNED_TOGETHER)]
+        return reduce(DataFrame.unionByName, parts)
     if literal_bounds is not None:
         codes = _code_columns(columns, bins,
                               lambda c: F.lit(literal_bounds[c][0]).cast("double"),
@@ -114,10 +122,6 @@ def bin_code_counts(df: DataFrame, columns: Sequence[str], bins: int, *,
         bound_keys = list(bound_keys)
         wide = (keyed_bounds.groupBy(*bound_keys).pivot("feature", list(columns))
                 .agg(F.first("lo").alias("lo"), F.first("hi").alias("hi")))
-        # One row per key: broadcast it when the count says it is small, so the
-        # large side is never shuffled by a key that may be heavily skewed.
-        if wide.count() <= _BROADCAST_KEYS:
-            wide = F.broadcast(wide)
         joined = df.select(*keys, *columns).join(wide, bound_keys, "left")
         codes = _code_columns(columns, bins, lambda c: F.col(f"{c}_lo"),
                               lambda c: F.col(f"{c}_hi"))
@@ -273,7 +277,7 @@ def drift_verdict(report: DataFrame) -> DataFrame:
 def bin_edges(baseline: DataFrame, columns: Sequence[str],
               settings: PsiSettings = DEFAULT) -> DataFrame:
     """Per column: the baseline's lo, hi and the ``bins + 1`` edges."""
-    bounds = column_bounds(baseline, columns)
+    bounds = _bounds_frame(baseline.sparkSession, global_bounds(baseline, columns))
     return bounds.select(
         "feature", "lo", "hi",
         F.when(F.col("lo").isNotNull() & F.col("hi").isNotNull(),

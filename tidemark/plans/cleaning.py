@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.casting import lenient_float
+from tidemark.functions.casting import number_of
 from tidemark.functions.encoding import codebook_code
 from tidemark.operators import cleaning, schema_ops
 from tidemark.schema import (BINARY_COLUMNS, BATCH_COLUMN, FEATURE_COLUMNS, ID_COLUMN,
@@ -38,8 +38,8 @@ def encode_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both charges as 32-bit floats; non-numeric text becomes NULL, no row fails."""
     hist = tables.history(spark, data_dir)
-    return hist.select(*_IDENTITY, lenient_float("MonthlyCharges").alias("MonthlyCharges"),
-                       lenient_float("TotalCharges").alias("TotalCharges"))
+    return hist.select(*_IDENTITY, number_of(hist, "MonthlyCharges").alias("MonthlyCharges"),
+                       number_of(hist, "TotalCharges").alias("TotalCharges"))
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the history whose type holds numbers (the ones PSI can watch)."""
-    return schema_ops.numeric_columns(tables.history(spark, data_dir))
+    return schema_ops.numeric_columns(tables.read_table(spark, data_dir, tables.HISTORY))
 
 
 def schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.casting import number_of
 from tidemark.operators import cleaning, psi, split
 from tidemark.operators.categorical import categorical_psi as _categorical_psi
 from tidemark.operators.quantile_psi import quantile_bin_psi as _quantile_bin_psi
 from tidemark.operators.synthesis import perturb_gaussian
-from tidemark.schema import (BATCH_COLUMN, CATEGORY_COLUMNS, CLEAN_COLUMNS, FEATURE_COLUMNS,
-                             ID_COLUMN, LANDED_COLUMN, WATCHED_COLUMNS)
+from tidemark.schema import (BATCH_COLUMN, CATEGORY_COLUMNS, CHARGE_COLUMNS, CLEAN_COLUMNS,
+                             FEATURE_COLUMNS, ID_COLUMN, LANDED_COLUMN, WATCHED_COLUMNS)
 from tidemark.session import cut_lineage
 from tidemark.sources import tables
 
@@ -171,3 +172,36 @@ def retrain_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("drifted"), F.col("feature"))))
         .alias("drifted_columns")).withColumn(
         "action", F.when(F.col("n_drifted") > 0, F.lit("retrain")).otherwise(F.lit("none")))
+
+
+def _charges(df: DataFrame) -> DataFrame:
+    """Both charges as doubles with ``*_missing`` and ``*_unparsed`` flags; odd values are NULL."""
+    for c in CHARGE_COLUMNS:
+        value = number_of(df, c, "double")
+        finite = ~F.isnan(value) & (F.abs(value) < float("inf"))
+        df = df.withColumns({
+            f"{c}_value": F.when(finite, value),
+            f"{c}_missing": F.col(c).isNull() | (value.isNotNull() & ~finite),
+            f"{c}_unparsed": F.col(c).isNotNull() & value.isNull()})
+    return df.select(*(F.col(f"{c}_value").alias(c) for c in CHARGE_COLUMNS),
+                     *(f"{c}_{flag}" for c in CHARGE_COLUMNS for flag in ("missing", "unparsed")))
+
+
+def charge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of both charges between history and batch over their finite numbers.
+
+    TotalCharges is exported as text; values that are missing or spell no number
+    are counted for each side and not compared.
+    """
+    sides = {"baseline": _charges(tables.history(spark, data_dir)),
+             "current": _charges(tables.batch(spark, data_dir))}
+    reports = []
+    for c in CHARGE_COLUMNS:
+        report = psi.drift_report(*(side.filter(F.col(c).isNotNull()) for side in sides.values()),
+                                  [c])
+        for name, side in sides.items():
+            odd = side.agg(F.count_if(f"{c}_missing").alias(f"{name}_missing"),
+                           F.count_if(f"{c}_unparsed").alias(f"{name}_unparsed"))
+            report = report.join(odd.withColumn("feature", F.lit(c)), "feature", "left")
+        reports.append(report)
+    return reports[0].unionByName(reports[1]).drop("n_null")

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.schema_ops import MissingColumnsError
 from tidemark.schema import PRESET_CODEBOOKS, SUBSCRIBER_SCHEMA
 
 HISTORY = "subscriber_history"
@@ -19,10 +20,6 @@ BATCH = "subscriber_batch"
 DOMAINS = "column_domains"
 MODEL_RUNS = "model_runs"
 
-# column_domains describes the columns of one export; it never grows with
-# the data.  Refuse to collect something that is clearly not such a table.
-_MAX_DOMAIN_ROWS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -34,7 +31,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_subscribers(spark: SparkSession, path: str) -> DataFrame:
-    """Raw subscriber rows (history or batch) with the declared schema."""
+    """Raw subscriber rows (history or batch) with the declared schema.
+
+    A file without one of the declared columns fails here; read with the schema
+    alone, it would come back as a column of NULLs.
+    """
+    stored = spark.read.parquet(path).columns
+    missing = [c for c in SUBSCRIBER_SCHEMA.names if c not in stored]
+    if missing:
+        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
     return spark.read.schema(SUBSCRIBER_SCHEMA).parquet(path)
 
 
@@ -72,9 +77,7 @@ class Domains:
 
 def load_domains(domains_df: DataFrame) -> Domains:
     """Collect the column-domain catalogue (one row per export column)."""
-    rows = domains_df.limit(_MAX_DOMAIN_ROWS + 1).collect()
-    if len(rows) > _MAX_DOMAIN_ROWS:
-        raise ValueError("column_domains has more rows than an export has columns")
+    rows = domains_df.collect()
     dom = Domains(codebooks={})
     for r in rows:
         name = r["column_name"]
