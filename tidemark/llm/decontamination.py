@@ -89,7 +89,7 @@ def _summed(texts: DataFrame, function) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([total.astype("<f4").tobytes()])], names=["part"])
     return sum(np.frombuffer(r["part"], "<f4").astype(np.float64)
-               for r in texts.mapInArrow(run, "part binary").toLocalIterator())
+               for r in texts.mapInArrow(run, "part binary").collect())
 
 
 def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.ndarray:
@@ -104,9 +104,9 @@ def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.n
 
     def range_of(features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         seen = _sums(random, features, starts)
-        passage = np.repeat(seen, np.diff(np.append(starts, len(features))), axis=0)
-        out = np.zeros((FEATURES, width))
-        np.add.at(out, features, passage)
+        passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(features))))
+        out = np.stack([np.bincount(features, column[passage], FEATURES)
+                        for column in np.ascontiguousarray(seen.T)], axis=1)
         return (out * weights[:, None]).reshape(-1)
 
     rough = _summed(texts, range_of)
@@ -151,20 +151,25 @@ def common_words(item: dict[int, int], length: int, words: list[int]) -> int:
     """Bits of the item's words that a longest common subsequence with ``words`` uses."""
     free = every = (1 << length) - 1
     for word in words:
-        hit = free & item.get(word, 0)
-        free = (free + hit | free - hit) & every
+        if word in item:
+            hit = free & item[word]
+            free = (free + hit | free - hit) & every
     return every & ~free
 
 
 def _search(vectors, items, settings: DecontaminationSettings):
-    def confirmed(item_id: int, words: np.ndarray) -> tuple[float, bool]:
+    def confirmed(item_id: int, words: list[int]) -> tuple[float, bool]:
         length, item = items.value.words[item_id]
-        share = common_words(item, length, words.tolist()).bit_count() / length
+        # A common subsequence can't be longer than the item's words found in any order.
+        share = sum(item[w].bit_count() for w in item.keys() & words) / length
+        if share < settings.paraphrased:
+            return share, False
+        share = common_words(item, length, words).bit_count() / length
         if share >= settings.copied or share < settings.paraphrased:
             return share, share >= settings.copied
         end = length - max(1, length // 4)
         answer = {h: bits >> end for h, bits in item.items() if bits >> end}
-        kept = common_words(answer, length - end, words.tolist()).bit_count()
+        kept = common_words(answer, length - end, words).bit_count()
         return share, kept == length - end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,6 +194,7 @@ def _search(vectors, items, settings: DecontaminationSettings):
                 sums = table[place[:, 0]]
                 for k in range(1, STEP):
                     sums += table[place[:, k]]
+                listed = hashes.tolist()
                 start_of = np.full(len(place), -1)
                 start_of[row] = np.arange(len(row))
                 window, length = sums.copy(), 1
@@ -204,7 +210,7 @@ def _search(vectors, items, settings: DecontaminationSettings):
                             continue
                         t = text[own]
                         start = max(at[t], at[t] + (within[own] - 1) * STEP)
-                        share, leaks = confirmed(int(ids[i]), hashes[start:min(
+                        share, leaks = confirmed(int(ids[i]), listed[start:min(
                             at[t + 1], start + (size + 2) * STEP)])
                         if leaks:
                             found.append((piece.column("doc_id")[int(t)].as_py(), int(ids[i]),
