@@ -68,10 +68,10 @@ def _passages(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _sums(table: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of the rows that each passage's words have in ``table``."""
     ends = np.append(starts[1:], len(features))
-    total = table[features[starts]]
+    total = table.take(features[starts], axis=0)
     for k in range(1, int((ends - starts).max())):
         more = np.flatnonzero(starts + k < ends)
-        total[more] += table[features[starts[more] + k]]
+        total[more] += table.take(features[starts[more] + k], axis=0)
     return total
 
 
@@ -161,7 +161,7 @@ def _search(vectors, items, settings: DecontaminationSettings):
     def confirmed(item_id: int, words: list[int]) -> tuple[float, bool]:
         length, item = items.value.words[item_id]
         # A common subsequence can't be longer than the item's words found in any order.
-        share = sum(item[w].bit_count() for w in item.keys() & words) / length
+        share = sum(map(int.bit_count, map(item.get, item.keys() & words))) / length
         if share < settings.paraphrased:
             return share, False
         share = common_words(item, length, words).bit_count() / length
@@ -191,9 +191,9 @@ def _search(vectors, items, settings: DecontaminationSettings):
                 place = np.full((int(steps.sum() + most * (len(steps) + 1)), STEP), FEATURES)
                 word = np.arange(len(hashes)) - np.repeat(at[:-1], np.diff(at))
                 place[np.repeat(first, np.diff(at)) + word // STEP, word % STEP] = _features(hashes)
-                sums = table[place[:, 0]]
+                sums = table.take(place[:, 0], axis=0)
                 for k in range(1, STEP):
-                    sums += table[place[:, k]]
+                    sums += table.take(place[:, k], axis=0)
                 listed = hashes.tolist()
                 start_of = np.full(len(place), -1)
                 start_of[row] = np.arange(len(row))
