@@ -61,8 +61,9 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
         "message_id").agg(F.min(F.struct(
             "own_text", "own_key", "quoted_key", "quote_depth")).alias("m")).select(
         "message_id", "m.*"), "messages")
-    said = parsed.filter("own_key is not null").groupBy(F.col("own_key").alias("quoted_key")).agg(
-        F.min("message_id").alias("replies_to"))
+    # Stored, so that Spark can split the join where one passage is quoted very often.
+    said = space.store(parsed.filter("own_key is not null").groupBy(
+        F.col("own_key").alias("quoted_key")).agg(F.min("message_id").alias("replies_to")), "said")
     links = space.store(
         parsed.select("message_id", "quoted_key").join(said, "quoted_key", "left").select(
             "message_id", F.when(F.col("replies_to") < F.col("message_id"), F.col("replies_to"))
