@@ -75,8 +75,11 @@ def _sums(table: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.nda
     return total
 
 
-def _summed(texts: DataFrame, function) -> np.ndarray:
-    """The sum of ``function(features, passage starts)`` over all tasks."""
+def _summed(texts: DataFrame, function, space: Workspace, name: str) -> np.ndarray:
+    """The sum of ``function(features, passage starts)`` over all tasks.
+
+    The tasks' sums are stored, so that only one at a time is in the driver's memory.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
@@ -88,11 +91,15 @@ def _summed(texts: DataFrame, function) -> np.ndarray:
         if total is not None:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([total.astype("<f4").tobytes()])], names=["part"])
-    return sum(np.frombuffer(r["part"], "<f4").astype(np.float64)
-               for r in texts.mapInArrow(run, "part binary").collect())
+    total = np.zeros(1)
+    for row in space.store(texts.mapInArrow(run, "part binary"), name).toLocalIterator():
+        total = total + np.frombuffer(row["part"], "<f4")
+    space.drop(name)
+    return total
 
 
-def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.ndarray:
+def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int,
+                 space: Workspace) -> np.ndarray:
     """A whitened vector for each feature, by randomised decomposition of the passages.
 
     Two passes over ``texts (text)``: the first multiplies the passages with a
@@ -100,25 +107,30 @@ def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.n
     the second finds how strong each direction in that basis is.
     """
     width = dimensions + 8
-    random = np.random.default_rng(0).standard_normal((FEATURES, width)) * weights[:, None]
+    made = []
 
     def range_of(features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        seen = _sums(random, features, starts)
+        if not made:
+            # Each task draws the same numbers, which is cheaper than sending them.
+            random = np.random.default_rng(0).standard_normal((FEATURES, width), np.float32)
+            made.append(random * weights[:, None].astype(np.float32))
+        seen = _sums(made[0], features, starts)
         passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(features))))
         out = np.stack([np.bincount(features, column[passage], FEATURES)
                         for column in np.ascontiguousarray(seen.T)], axis=1)
         return (out * weights[:, None]).reshape(-1)
 
-    rough = _summed(texts, range_of)
-    if np.ndim(rough) == 0:
+    rough = _summed(texts, range_of, space, "range")
+    if len(rough) == 1:
         return np.zeros((FEATURES, dimensions), np.float32)
-    basis = np.linalg.qr(rough.reshape(FEATURES, width))[0] * weights[:, None]
+    basis = (np.linalg.qr(rough.reshape(FEATURES, width))[0] * weights[:, None]).astype(np.float32)
 
     def strength(features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         seen = _sums(basis, features, starts)
         return (seen.T @ seen).reshape(-1)
 
-    values, vectors = np.linalg.eigh(_summed(texts, strength).reshape(width, width))
+    values, vectors = np.linalg.eigh(
+        _summed(texts, strength, space, "strength").reshape(width, width))
     values, vectors = values[-dimensions:], vectors[:, -dimensions:]
     return (basis @ vectors / np.sqrt(np.maximum(values, max(values[-1] * 1e-9, 1e-30)))).astype(np.float32)
 
@@ -252,7 +264,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     chosen = source.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     sample = space.store(chosen.select("text").unionByName(items.select("text")).repartition(8),
                          "sample")
-    vectors = word_vectors(sample, weights, settings.dimensions)
+    vectors = word_vectors(sample, weights, settings.dimensions, space)
     shared = spark.sparkContext.broadcast(vectors)
     leaks = []
     for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
