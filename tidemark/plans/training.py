@@ -75,7 +75,11 @@ def _side_counts(sided: DataFrame) -> dict[str, int]:
 def run_training(spark: SparkSession, data_dir: str, root: str,
                  source: DataFrame | None = None,
                  settings: ForestSettings = forest.DEFAULT) -> TrainingRun:
-    """Clean, split, fit, score, register and log one training run under ``root``."""
+    """Clean, split, fit, score, register and log one training run under ``root``.
+
+    Models and the metrics log in ``root`` outlive the run: the next run there
+    registers the next version and adds to the same log.
+    """
     table = cleaning_jobs.build_feature_table(spark, data_dir, f"{root}/features", source)
     sided = split_table(table, f"{root}/split")
     counts = _side_counts(sided)
@@ -85,11 +89,13 @@ def run_training(spark: SparkSession, data_dir: str, root: str,
     acc = forest.accuracy_of(forest.predict(model, test)).first()["accuracy"]
     majority = forest.majority_share(test)
     runs = tables.model_runs(spark, data_dir)
-    version = models.next_version(runs, MODEL_NAME)
+    version = max(models.next_version(runs, MODEL_NAME),
+                  models.last_stored_version(spark, f"{root}/models", MODEL_NAME) + 1)
     models.save_version(model, f"{root}/models", MODEL_NAME, version, spark)
     log_path = f"{root}/metrics_log"
     metrics.seed_log(runs, log_path)
-    run_id = (runs.agg(F.max("run_id")).first()[0] or 0) + 1
+    known = runs.select("run_id").union(metrics.read_log(spark, log_path).select("run_id"))
+    run_id = (known.agg(F.max("run_id")).first()[0] or 0) + 1
     metrics.log_metric(spark, log_path, EXPERIMENT_NAME, run_id, "accuracy", acc)
     return TrainingRun(root, model, version, sided, counts.get("train", 0),
                        counts.get("test", 0), acc, majority)
@@ -107,7 +113,9 @@ _RUNS: dict[str, TrainingRun] = {}
 
 
 def _run_key(spark: SparkSession, data_dir: str) -> str:
-    return f"{shared_root(spark)}|{_fingerprint(spark, data_dir)}"
+    # A stored run holds DataFrames, which end with their session.
+    application = spark.sparkContext.applicationId
+    return f"{application}|{shared_root(spark)}|{_fingerprint(spark, data_dir)}"
 
 
 def _remember(spark: SparkSession, data_dir: str, run: TrainingRun) -> TrainingRun:
@@ -167,8 +175,8 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the forest fitted on the train side: trees, nodes, train accuracy."""
-    run = stored_model(spark, data_dir)
+    """Fit the forest on the train side and describe it: trees, nodes, train accuracy."""
+    run = run_training(spark, data_dir, work_dir(spark, "train"))
     train_acc = forest.accuracy_of(forest.predict(run.model, run.train)).first()["accuracy"]
     return forest.describe(run.model, run.train_rows, train_acc, spark)
 
@@ -306,24 +314,17 @@ def history_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sided.select("customerID", BATCH_COLUMN, "recorded_at", "side")
 
 
-# A cleaned daily batch is small next to the feature table; above this many
-# rows the merge shuffles both sides instead of broadcasting the batch.
-_BROADCAST_BATCH_ROWS = 2_000_000
-
-
 def merge_into_feature_table(table_path: str, rows: DataFrame) -> int:
     """Append the cleaned ``rows`` that the stored feature table does not hold yet.
 
     The stored table is only scanned: rows it already holds are found with a
-    semi-join that probes a broadcast of the (size-checked) batch, then the
-    batch's remaining rows are appended.  Returns the number of rows added.
+    semi-join, for which Spark broadcasts the stored batch if its bytes allow, then
+    the batch's remaining rows are appended.  Returns the number of rows added.
     """
     spark = rows.sparkSession
     batch = cut_lineage(rows.select(*CLEAN_COLUMNS).dropDuplicates())
     table = spark.read.schema(batch.schema).parquet(table_path)
-    n_batch = batch.count()
-    probe = F.broadcast(batch) if n_batch <= _BROADCAST_BATCH_ROWS else batch
-    held = table.join(probe, CLEAN_COLUMNS, "left_semi")
+    held = table.join(batch, CLEAN_COLUMNS, "left_semi")
     # Stored before the append, so the rows written never depend on a
     # re-read of the table they are being added to.
     fresh = cut_lineage(batch.join(held, CLEAN_COLUMNS, "left_anti"), "merge-new-rows")

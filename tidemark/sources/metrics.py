@@ -9,11 +9,14 @@ LOG_SCHEMA = "experiment string, run_id bigint, metric string, value double"
 
 
 def seed_log(runs: DataFrame, path: str) -> None:
-    """Start a log at ``path`` from a run table: its accuracy of every run that has one."""
+    """Start a log at ``path`` from a run table: its accuracy of every run that has one.
+
+    A log that is already there stays as it is.
+    """
     (runs.filter(F.col("accuracy").isNotNull())
      .select("experiment", F.col("run_id").cast("bigint"), F.lit("accuracy").alias("metric"),
              F.col("accuracy").cast("double").alias("value"))
-     .write.mode("overwrite").parquet(path))
+     .write.mode("ignore").parquet(path))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

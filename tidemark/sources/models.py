@@ -32,10 +32,23 @@ def next_version(runs: DataFrame, name: str) -> int:
     return int(row["v"]) + 1 if row and row["v"] is not None else 1
 
 
+def _folder(spark, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, p = _folder(spark, path)
+    return files.exists(p)
+
+
+def last_stored_version(spark, root: str, name: str) -> int:
+    """The highest version of ``name`` that the store at ``root`` holds (0 if none)."""
+    files, p = _folder(spark, f"{root.rstrip('/')}/{_slug(name)}")
+    if not files.exists(p):
+        return 0
+    names = (status.getPath().getName() for status in files.listStatus(p))
+    return max((int(n) for n in names if n.isdigit()), default=0)
 
 
 def save_version(model: PipelineModel, root: str, name: str, version: int, spark) -> str:
