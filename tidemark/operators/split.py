@@ -11,8 +11,8 @@ results are bounded independently of the data size:
 
 1. rows per top-16-bit bucket of ``h`` (at most 65,536 counts);
 2. rows per ``h`` inside the bucket that holds the cut (at most 65,536);
-3. rows per key ``k`` at the single hash value ``h*`` holding the cut
-   (keys sharing one 32-bit hash: a handful even at 10^12 rows).
+3. a running count over the keys ``k`` at the single hash value ``h*`` holding
+   the cut, of which one row is fetched.
 
 The cut falls at ``(h*, k*)`` with ``r`` of the rows keyed ``k*`` still
 needed.  When only some copies of ``k*`` are needed (a repeated key), those
@@ -35,7 +35,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,7 +45,6 @@ from tidemark.session import cut_lineage
 from tidemark.schema import BATCH_COLUMN, CLEAN_COLUMNS, ID_COLUMN, LANDED_COLUMN
 
 _BUCKET_BITS = 16
-_MAX_KEYS_AT_HASH = 1_000_000
 
 
 def raw_row_key(df: DataFrame) -> Column:
@@ -103,15 +102,14 @@ def exact_split(df: DataFrame, key: Column, share: float = 0.2, seed: int = 42,
     in_bucket = keyed.filter(F.shiftright("_h", 32 - _BUCKET_BITS) == bucket)
     hashes = sorted((r[0], r[1]) for r in in_bucket.groupBy("_h").count().collect())
     h_cut, before_h = _walk(hashes, need - before)
-    at_hash = keyed.filter(F.col("_h") == h_cut).groupBy("_k").count()
-    keys = at_hash.limit(_MAX_KEYS_AT_HASH + 1).collect()
-    if len(keys) > _MAX_KEYS_AT_HASH:
-        raise ValueError("too many distinct keys share one 32-bit hash")
-    # Python sorts str by code point, the same order as Spark's binary UTF-8 order.
-    key_counts = sorted((r[0], r[1]) for r in keys)
-    k_cut, before_k = _walk(key_counts, need - before - before_h)
-    copies = dict(key_counts)[k_cut]
-    take = need - before - before_h - before_k
+    left = need - before - before_h
+    at_hash = keyed.filter(F.col("_h") == h_cut).groupBy("_h", "_k").agg(
+        F.count(F.lit(1)).alias("copies"))
+    cut = at_hash.withColumn("up_to", F.sum("copies").over(
+        Window.partitionBy("_h").orderBy("_k"))).filter(F.col("up_to") >= left).agg(
+        F.min(F.struct("_k", "copies", "up_to")).alias("cut")).first()["cut"]
+    k_cut, copies = cut["_k"], cut["copies"]
+    take = left - (cut["up_to"] - copies)
     is_test = ((F.col("_h") < F.lit(h_cut))
                | ((F.col("_h") == F.lit(h_cut)) & (F.col("_k") < F.lit(k_cut))))
     labelled = F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
