@@ -178,6 +178,42 @@ def test_scores_equal_a_plain_count_and_prefer_real_spelling(docs, none):
     assert scoring.score_documents(none, F.lit(False)).count() == 0
 
 
+def plain_ppm(training, text, order=5):
+    """Prediction by partial matching with exclusion, one byte at a time."""
+    seen = {}
+    for t in training:
+        t = b"\xff" * order + t + b"\xff"
+        for i in range(order, len(t)):
+            for k in range(order + 1):
+                seen.setdefault(t[i - k:i], Counter())[t[i]] += 1
+    total, t = 0.0, b"\xff" * order + text + b"\xff"
+    for i in range(order, len(t)):
+        excluded = set()
+        for k in range(order, -1, -1):
+            left = {b: n for b, n in seen.get(t[i - k:i], {}).items() if b not in excluded}
+            if left:
+                total += math.log10(left.get(t[i], len(left)) / (sum(left.values()) + len(left)))
+            if t[i] in left:
+                break
+            excluded |= left.keys()
+        else:
+            total -= math.log10(257 - len(excluded))
+    return total
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    from pyspark.sql import functions as F
+    texts = [prose(1, 60), prose(2, 50) + "\n é ß", None, "the cat sat on the mat " * 3,
+             "the cat sat on the mat", "mat the on sat cat the", "Zq?", ""]
+    found = {r["doc_id"]: r["score"] for r in scoring.score_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3),
+        F.col("doc_id") >= 4).collect()}
+    raw = [(t or "").lower().encode() for t in texts]
+    for i, text in enumerate(raw):
+        assert math.isclose(found[i], plain_ppm(raw[:4], text), rel_tol=1e-9)
+    assert found[4] > found[5] + 1
+
+
 def test_benchmark_items_are_found_with_changed_words(spark, docs, none):
     items = [(7, ITEM), (8, prose(901, 30)), (9, None), (None, "x y"), (10, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -1,108 +1,83 @@
-"""Prediction by partial matching over the bytes of words.
-
-The trie counts which byte follows each context of up to ``ORDER`` bytes; a
-context reaches back to the blank before the word at most, so a word's code
-length is the same everywhere.  A byte that its longest context has not seen
-pays for an escape (as likely as the context has different bytes) and is looked
-up in the next shorter context, without the bytes that the longer one has seen.
+"""Prediction by partial matching over the bytes of whole texts.
+
+A byte is predicted from the ``ORDER`` bytes before it, whatever words they
+belong to; before a text's first byte stand end marks.  A byte that its longest
+context has not seen pays for an escape (as likely as the context has different
+bytes) and is looked up in the next shorter context, without the bytes that the
+longer one has seen.
+
+A window is a byte with its context in one number, the byte last.  A byte's code
+length depends on its window alone, so each different window is scored once.  The
+trie is a table for each context length; a node has at most 256 longer ones, so
+no join or group has a large key.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.session import Workspace
 
 ORDER = 5
-BLANK, END = 0x20, 0xFF
-_LEVEL = 56
+#: The end of a text, a byte that no UTF-8 text has.
+END = 0xFF
+_SYMBOLS = 257
 
 
-def _sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes with a blank on both sides of each word; each coded byte's place and word.
+def windows(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The window of each byte and of each text's end; text ``i`` is ``data[at[i]:at[i + 1]]``."""
+    sizes = np.diff(at)
+    spaced = np.full(len(data) + (ORDER + 1) * len(sizes), END, dtype=np.int64)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    spaced[np.arange(len(data)) + (ORDER + 1) * text + ORDER] = data
+    keys = spaced.copy()
+    for back in range(1, ORDER + 1):
+        keys[back:] |= spaced[:-back] << (8 * back)
+    coded = np.ones(len(spaced), dtype=bool)
+    first = at[:-1] + (ORDER + 1) * np.arange(len(sizes))
+    coded[(first[:, None] + np.arange(ORDER)).reshape(-1)] = False
+    return keys[coded]
 
-    The empty word stands for the end of a text, one byte that no text has.
-    """
-    tails = [w + b"\x20" if w else b"\xff" for w in words]
-    data = np.frombuffer(b"".join(b"\x20" + t for t in tails), dtype=np.uint8)
-    lengths = np.fromiter(map(len, tails), np.int64, len(tails))
-    starts = np.cumsum(lengths + 1) - lengths - 1
-    word = np.repeat(np.arange(len(tails)), lengths)
-    within = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
-    return data, starts[word] + within, np.stack([word, within])
 
+def _shorter(order: int):
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1).cast("long"))
 
-def _keys(data: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
-    """Level, context and byte in one number; nodes of one context lie next to each other."""
-    key = np.full(len(at), order, dtype=np.uint64)
-    key <<= np.uint64(_LEVEL - 8 * (order + 1))
-    for back in range(order, -1, -1):
-        key = (key << np.uint64(8)) | data[at - back].astype(np.uint64)
-    return key
 
+def window_scores(counted: DataFrame, space: Workspace) -> DataFrame:
+    """``window, score`` for each row of ``counted (window, n)``: the log10 probability of its byte.
 
-def count_nodes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Trie nodes of the given words and how often each occurs in them."""
-    if not words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    data, at, (_, within) = _sequences(words)
-    keys, sums = [], []
+    ``n`` is how often training texts have the window; 0 asks for its score only.
+    """
+    levels = [space.store(counted.select(F.col("window").alias("node"), "n"), f"nodes-{ORDER}")]
+    for order in range(ORDER - 1, -1, -1):
+        levels.insert(0, space.store(levels[0].groupBy(_shorter(order).alias("node")).agg(
+            F.sum("n").alias("n")), f"nodes-{order}"))
+    context = Window.partitionBy(F.shiftright("node", 8))
+    total, seen = F.sum("n").over(context), F.count_if(F.col("n") > 0).over(context)
+    # ``fresh`` is a byte's score where its context is the longest one known, ``rest`` its score
+    # in shorter contexts after an escape from this one.
+    scored = levels[0].withColumns({"total": total, "seen": seen}).withColumn(
+        "rest", -F.log10(F.greatest(_SYMBOLS - F.col("seen"), F.lit(1))))
     for order in range(ORDER + 1):
-        deep = within >= order if order else slice(None)
-        found, counts = np.unique(_keys(data, at[deep], order), return_counts=True)
-        keys.append(found)
-        sums.append(counts)
-    return np.concatenate(keys).view(np.int64), np.concatenate(sums)
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return place, table[place] == keys
-
-
-class Trie:
-    """A trained model: its nodes, and what each context has seen."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys.view(np.uint64))
-        self.nodes = keys.view(np.uint64)[order]
-        self.counts = counts[order].astype(np.float64)
-        self.contexts, first = np.unique(self.nodes >> np.uint64(8), return_index=True)
-        if not len(first):
-            self.total = self.seen = self.above = np.zeros(0)
-            return
-        self.total = np.add.reduceat(self.counts, first)
-        self.seen = np.diff(np.append(first, len(self.nodes))).astype(np.float64)
-        # What a context's bytes count in the next shorter context.
-        level = self.nodes >> np.uint64(_LEVEL)
-        kept = (np.uint64(1) << (np.uint64(8) * level)) - np.uint64(1)
-        shorter = (np.maximum(level, np.uint64(1)) - np.uint64(1)) << np.uint64(_LEVEL)
-        place, found = _find(self.nodes, shorter | (self.nodes & kept))
-        self.above = np.add.reduceat(np.where(found & (level > 0), self.counts[place], 0.0), first)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the blank (or text end) after it."""
-        if not words:
-            return np.zeros(0)
-        data, at, (word, within) = _sequences(words)
-        total = np.zeros(len(at))
-        less, fewer = np.zeros(len(at)), np.zeros(len(at))
-        going = np.arange(len(at))
-        for order in range(ORDER, -1, -1):
-            rows = going[within[going] >= order]
-            keys = _keys(data, at[rows], order)
-            context, known = _find(self.contexts, keys >> np.uint64(8))
-            rows, keys, context = rows[known], keys[known], context[known]
-            left = self.total[context] - less[rows]
-            new = self.seen[context] - fewer[rows]
-            node, hit = _find(self.nodes, keys)
-            open_context = left > 0
-            chance = np.where(hit, self.counts[node] if len(node) else 0.0, new)
-            total[rows[open_context]] += np.log10(chance[open_context] / (
-                left + new)[open_context])
-            less[rows], fewer[rows] = self.above[context], self.seen[context]
-            done = np.zeros(len(at), dtype=bool)
-            done[rows[hit]] = True
-            going = going[~done[going]]
-        total[going] -= np.log10(np.maximum(257 - fewer[going], 1))
-        return np.bincount(word, weights=total, minlength=len(words))
+        if order:
+            above = scored.select(*(F.col(c).alias(f"above_{c}") for c in scored.columns))
+            scored = levels[order].withColumn("above_node", _shorter(order - 1)).join(
+                above, "above_node").withColumns({
+                    "total": total, "seen": seen, "known_above": F.sum(
+                        F.when(F.col("n") > 0, F.col("above_n")).otherwise(0)).over(context)})
+            new = F.col("above_seen") - F.col("seen")
+            left = F.col("above_total") - F.col("known_above") + new
+            scored = scored.withColumn("rest", F.when(new <= 0, F.col("above_rest")).when(
+                F.col("above_n") > 0, F.log10(F.col("above_n") / left)).otherwise(
+                F.log10(new / left) + F.col("above_rest")))
+        unknown = F.col("above_fresh") if order else F.col("rest")
+        spread = F.col("total") + F.col("seen")
+        scored = scored.withColumn("fresh", F.when(F.col("total") == 0, unknown).when(
+            F.col("n") > 0, F.log10(F.col("n") / spread)).otherwise(
+            F.log10(F.col("seen") / spread) + F.col("rest"))).select(
+            "node", "n", "total", "seen", "rest", "fresh")
+        scored = space.store(scored, f"scored-{order}")
+        space.drop(f"nodes-{order}", *([f"scored-{order - 1}"] if order else []))
+    return scored.select(F.col("node").alias("window"), F.col("fresh").alias("score"))

@@ -1,16 +1,15 @@
 """Language-model scores of whole documents, learnt from a part of them.
 
 Texts are read once.  Tasks gather them in blocks: the block's different words,
-how often training documents use them, and each document as a list of word
-numbers.  Words are then counted over all blocks, scored once each, and sent
-back to the blocks that use them.  The model predicts a known word as a whole
-and spells an unknown one byte by byte.  No table here has a row for each word of
-each text, and a very frequent word has one row for each block.
+how often training documents use them, each document as a list of word numbers,
+and the texts themselves.  Words and byte windows are counted over all blocks,
+scored once each, and sent back to the blocks that use them.  No table here has a
+row for each word or byte of each text, and a very frequent one has one row for
+each block.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.ppm import Trie, count_nodes
+from tidemark.llm.ppm import window_scores, windows
 from tidemark.llm.text import LOWER, buffers, pieces, word_bounds, word_hashes
 from tidemark.session import Workspace
 from tidemark.sources.tables import read_table
@@ -31,13 +30,10 @@ from tidemark.sources.tables import read_table
 class ScoringSettings:
     #: Text that a task gathers in one block.
     block_bytes: int = 32 << 20
-    #: A trie node is kept if it holds this share of all spelt bytes, so a
-    #: level has a million nodes at most, however large the corpus.
-    least_share: float = 2.0 ** -20
 
 
-_BLOCK = ("block string, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, "
-          "places binary, words array<binary>, counts array<bigint>")
+_BLOCK = ("block long, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, "
+          "places binary, words array<binary>, counts array<bigint>, sizes array<int>, texts binary")
 
 
 class _Block:
@@ -48,6 +44,7 @@ class _Block:
         self.words: list[bytes] = [b""]
         self.counts = np.zeros(1, np.int64)
         self.doc_ids, self.held, self.lengths, self.places = [], [], [], []
+        self.sizes, self.texts = [], []
         self.size = 0
 
     def add(self, piece: pa.RecordBatch) -> None:
@@ -77,17 +74,22 @@ class _Block:
         self.held.append(held)
         self.lengths.append(lengths)
         self.places.append(place.astype("<u4"))
+        self.sizes.append(np.diff(at))
+        self.texts.append(data.tobytes())
         self.size += len(data)
 
     def row(self) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
-            pa.array([uuid.uuid4().hex]), pa.array([self.doc_ids], pa.list_(pa.int64())),
+            pa.array([uuid.uuid4().int >> 65]), pa.array([self.doc_ids], pa.list_(pa.int64())),
             pa.array([np.concatenate(self.held)], pa.list_(pa.bool_())),
             pa.array([np.concatenate(self.lengths)], pa.list_(pa.int32())),
             pa.array([np.concatenate(self.places).tobytes()], pa.binary()),
             pa.array([self.words], pa.list_(pa.binary())),
-            pa.array([self.counts], pa.list_(pa.int64()))],
-            names=["block", "doc_ids", "held_out", "lengths", "places", "words", "counts"])
+            pa.array([self.counts], pa.list_(pa.int64())),
+            pa.array([np.concatenate(self.sizes)], pa.list_(pa.int32())),
+            pa.array([b"".join(self.texts)], pa.binary())],
+            names=["block", "doc_ids", "held_out", "lengths", "places", "words", "counts",
+                   "sizes", "texts"])
 
 
 def _gather(block_bytes: int):
@@ -104,23 +106,47 @@ def _gather(block_bytes: int):
     return run
 
 
-def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, counts = count_nodes(batch.column("word").to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["node", "n"])
+#: Text whose windows are held at a time, and different windows that are gathered before merging.
+_RUN_BYTES, _GATHERED = 1 << 19, 1 << 21
 
 
-def _train(words: DataFrame, settings: ScoringSettings) -> Trie:
-    """The trie of all training words; only nodes above the least share reach the driver.
+def _text_windows(sizes: np.ndarray, texts: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Runs of texts of about ``_RUN_BYTES``: first text, last plus one, their windows."""
+    data = np.frombuffer(texts, dtype=np.uint8)
+    at = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    # The ends count too, so many empty texts are cut as well.
+    piece = (at[1:] + np.arange(len(sizes))) // _RUN_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield a, b, windows(data[at[a]:at[b]], at[a:b + 1] - at[a])
 
-    Each word counts once: when it comes again it is known, and nothing is spelt.
-    """
-    known = words.filter("n > 0")
-    nodes = known.select("word").mapInArrow(_nodes, "node long, n long").groupBy("node").agg(
-        F.sum("n").alias("n"))
-    coded = known.agg(F.sum(F.length("word") + 1)).first()[0] or 0
-    kept = nodes.filter(F.col("n") >= settings.least_share * float(coded)).toPandas()
-    return Trie(kept["node"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
+
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    different, first = np.unique(every[order], return_index=True)
+    return different, np.add.reduceat(np.concatenate(counts)[order], first)
+
+
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's different windows and how often its training texts have them."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            sizes = batch.column("sizes")[row].values.to_numpy()
+            held = batch.column("held_out")[row].values.to_numpy(zero_copy_only=False)
+            found, counts = [], []
+            for a, b, keys in _text_windows(sizes, batch.column("texts")[row].as_py()):
+                learnt = np.repeat(~held[a:b].astype(bool), sizes[a:b] + 1)
+                for part, weight in ((keys[learnt], 1), (keys[~learnt], 0)):
+                    different, n = np.unique(part, return_counts=True)
+                    found.append(different)
+                    counts.append(n * weight)
+                if sum(map(len, found[1:])) > _GATHERED:
+                    found, counts = ([x] for x in _merged(found, counts))
+            keys, n = _merged(found, counts)
+            yield pa.RecordBatch.from_arrays([
+                pa.repeat(batch.column("block")[row], len(keys)), pa.array(keys), pa.array(n)],
+                names=["block", "window", "n"])
 
 
 def score_documents(docs: DataFrame, held_out, settings: ScoringSettings = ScoringSettings()
@@ -129,8 +155,8 @@ def score_documents(docs: DataFrame, held_out, settings: ScoringSettings = Scori
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``: the log10 probability of the lower-cased words and the text's end
-    by smoothed word frequencies, and by the byte model.  A null or empty text
-    is its end alone.  Null ids and repeated rows are scored like other rows;
+    by smoothed word frequencies, and of all bytes of the lower-cased text and its
+    end by the byte model.  A null or empty text is its end alone.  Null ids and repeated rows are scored like other rows;
     where ``held_out`` is null, the row is learnt from.
     """
     spark = docs.sparkSession
@@ -145,37 +171,31 @@ def score_documents(docs: DataFrame, held_out, settings: ScoringSettings = Scori
     words = space.store(used.groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)),
                                  F.count_if(F.col("n") > 0)).first()
-    model = spark.sparkContext.broadcast(_train(words, settings))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([
-                batch.column("word"), batch.column("n"),
-                pa.array(model.value.log10(batch.column("word").to_pylist()))],
-                names=["word", "n", "score"])
-
-    spelt = space.store(words.mapInArrow(scored, "word binary, n long, score double"), "spelt")
-    # The longest context predicts whole words; spelling a word is an escape from it, and the
-    # words that it knows are excluded from what the byte model can then mean.
-    spent = spelt.filter("n > 0").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] or 0.0
-    escape = math.log10(max(distinct, 1) / (tokens + max(distinct, 1)) / max(1 - spent, 1e-3))
-    scores = spelt.select("word", "n", F.when(
-        F.col("n") > 0, F.log10(F.col("n") / float(tokens + distinct))).otherwise(
-        F.col("score") + escape).alias("score"))
-    sent = used.select("block", "number", "word").join(scores, "word").select(
-        "block", "number", "n", "score")
-
-    def summed(block: pd.DataFrame, word: pd.DataFrame) -> pd.DataFrame:
+    seen = space.store(blocks.select("block", "held_out", "sizes", "texts").mapInArrow(
+        _count_windows, "block long, window long, n long"), "windows")
+    scores = window_scores(seen.groupBy("window").agg(F.sum("n").alias("n")), space)
+    sent = used.select("block", "number", "word").join(words, "word").select(
+        "block", "number", "n", F.lit(None).cast("double").alias("score")).unionByName(
+        seen.select("block", "window").join(scores, "window").select(
+            "block", F.col("window").alias("number"), F.lit(0).cast("long").alias("n"), "score"))
+
+    def summed(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
         lengths = np.asarray(row["lengths"], dtype=np.int64)
         starts = np.cumsum(lengths) - lengths
         place = np.frombuffer(row["places"], dtype="<u4")
-        number, n = word["number"].to_numpy(), word["n"].to_numpy()
-        values = np.zeros((3, len(word)))
+        is_word = sent["score"].isna().to_numpy()
+        number, n = sent["number"].to_numpy()[is_word], sent["n"].to_numpy()[is_word]
+        values = np.zeros((2, len(number)))
         values[0, number] = n > 0
         values[1, number] = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        values[2, number] = word["score"].to_numpy()
-        known, base, score = (np.add.reduceat(v[place], starts) for v in values)
+        known, base = (np.add.reduceat(v[place], starts) for v in values)
+        index = pd.Index(sent["number"].to_numpy()[~is_word])
+        scores = sent["score"].to_numpy()[~is_word]
+        sizes = np.asarray(row["sizes"], dtype=np.int64) + 1
+        score = np.concatenate([
+            np.add.reduceat(scores[index.get_indexer(keys)], np.cumsum(sizes[a:b]) - sizes[a:b])
+            for a, b, keys in _text_windows(sizes - 1, row["texts"])])
         return pd.DataFrame({
             "doc_id": pd.array(list(row["doc_ids"]), dtype="Int64"),
             "held_out": np.asarray(row["held_out"], dtype=bool), "n_tokens": lengths,
@@ -183,7 +203,7 @@ def score_documents(docs: DataFrame, held_out, settings: ScoringSettings = Scori
             "score": score})
 
     texts = blocks.select(F.col("block").alias("own_block"), "doc_ids", "held_out", "lengths",
-                          "places")
+                          "places", "sizes", "texts")
     return texts.groupBy("own_block").cogroup(sent.groupBy("block")).applyInPandas(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
