@@ -226,6 +226,14 @@ def test_benchmark_items_are_found_with_changed_words(spark, docs, none):
     assert decontamination.benchmark_leaks(none, benchmark).count() == 0
 
 
+def test_benchmark_item_is_found_in_many_copies(spark):
+    texts = [ITEM] * 30 + [prose(i, 60) for i in range(40)]
+    found = decontamination.benchmark_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(7, ITEM)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 7) for i in range(30)}
+
+
 def test_license_notice_and_its_differences(docs, none):
     found = licenses.license_statements(docs).collect()
     assert [(r["doc_id"], r["license"], r["start"]) for r in found] == [(12, "MIT", 10)]

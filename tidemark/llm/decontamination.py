@@ -1,6 +1,6 @@
 """Documents that repeat benchmark items, found by latent semantic search.
 
-Words are hashed to features and weighted by how rare they are in the corpus.
+Words are hashed to features and weighted by how few different texts have them.
 A randomised singular value decomposition, summed up over the tasks, gives each
 feature a short vector.  A window's vector is the sum of its words' vectors, so
 a window that holds an item points the same way even if words were changed or
@@ -31,8 +31,6 @@ STEP = 8
 @dataclass(frozen=True)
 class DecontaminationSettings:
     dimensions: int = 128
-    #: Words that make up more than this share of the corpus carry no meaning of their own.
-    stop_share: float = 0.005
     #: The decomposition is fitted on about this many documents, chosen by id, and on all items.
     fit_documents: int = 4000
     #: Items that one pass over the documents looks for.
@@ -43,12 +41,16 @@ class DecontaminationSettings:
     paraphrased: float = 0.7
 
 
-def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(FEATURES, dtype=np.int64)
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each feature; the number after the last feature counts all texts."""
+    total = np.zeros(FEATURES + 1, dtype=np.int64)
     for batch in batches:
         for piece in pieces(batch):
-            hashes, _ = hashed_words(piece.column("text"))
-            total += np.bincount(_features(hashes), minlength=FEATURES)
+            hashes, at = hashed_words(piece.column("text"))
+            text = np.repeat(np.arange(len(at) - 1), np.diff(at))
+            total[:FEATURES] += np.bincount(
+                np.unique(text * FEATURES + _features(hashes)) % FEATURES, minlength=FEATURES)
+            total[FEATURES] += piece.num_rows
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["f", "n"])
 
@@ -242,8 +244,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     ``word`` is about where the item starts, ``share`` how much of it is there in
     the same order.  Null and empty texts repeat nothing.  Rows with the same
     document and item ids count once.  Documents without an id are searched and
-    reported with a null id.  Items without an id, and items made of very common
-    words alone, are left out.
+    reported with a null id.  Items without an id are left out.
     """
     spark = docs.sparkSession
     space = Workspace(spark, "decontamination")
@@ -254,12 +255,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
         .filter("item_id is not null and text is not null").withColumn(
             "block", F.floor((F.row_number().over(Window.orderBy("item_id")) - 1)
                              / settings.block_items)), "items")
-    counts = np.zeros(FEATURES)
-    for f, n in source.select("text").mapInArrow(_feature_counts, "f long, n long").groupBy(
-            "f").agg(F.sum("n")).collect():
+    counts = np.zeros(FEATURES + 1)
+    # Copies count once, so a text that is copied often keeps its weight; no word has weight 0.
+    for f, n in source.select("text").distinct().mapInArrow(
+            _text_counts, "f long, n long").groupBy("f").agg(F.sum("n")).collect():
         counts[f] = n
-    rare = counts <= settings.stop_share * counts.sum()
-    weights = np.where(rare, np.log((counts.sum() + 1) / (counts + 1)), 0.0)
+    weights = np.log1p((counts[FEATURES] + 1) / (counts[:FEATURES] + 1))
     share = settings.fit_documents / max(source.count(), 1)
     chosen = source.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     sample = space.store(chosen.select("text").unionByName(items.select("text")).repartition(8),
