@@ -234,6 +234,20 @@ def test_benchmark_item_is_found_in_many_copies(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 7) for i in range(30)}
 
 
+def test_words_of_every_document_get_vectors(spark, monkeypatch):
+    fitted, plain = [], decontamination.word_vectors
+
+    def noted(texts, *more):
+        fitted.append(texts.count())
+        return plain(texts, *more)
+
+    monkeypatch.setattr(decontamination, "word_vectors", noted)
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('word', id, ' and more') as text")
+    items = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    assert decontamination.benchmark_leaks(docs, items).count() == 0
+    assert fitted == [9001]
+
+
 def test_license_notice_and_its_differences(docs, none):
     found = licenses.license_statements(docs).collect()
     assert [(r["doc_id"], r["license"], r["start"]) for r in found] == [(12, "MIT", 10)]

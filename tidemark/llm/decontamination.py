@@ -31,8 +31,6 @@ STEP = 8
 @dataclass(frozen=True)
 class DecontaminationSettings:
     dimensions: int = 128
-    #: The decomposition is fitted on about this many documents, chosen by id, and on all items.
-    fit_documents: int = 4000
     #: Items that one pass over the documents looks for.
     block_items: int = 4096
     least_cosine: float = 0.6
@@ -77,31 +75,43 @@ def _sums(table: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.nda
     return total
 
 
-def _summed(texts: DataFrame, function, space: Workspace, name: str) -> np.ndarray:
-    """The sum of ``function(features, passage starts)`` over all tasks.
+def _summed(texts: DataFrame, function, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the matrices ``function(features, passage starts)`` over all texts.
 
-    The tasks' sums are stored, so that only one at a time is in the driver's memory.
+    Tasks send the rows that they have; Spark adds them up by row number, so the
+    driver gets one matrix however many tasks there are.
     """
+    def rows(total: np.ndarray, kind: str) -> pa.RecordBatch:
+        seen = np.flatnonzero(total.any(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(
+            [row.tobytes() for row in total[seen].astype(kind)], pa.binary())],
+            names=["row", "part"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total = np.zeros(shape)
         for batch in batches:
             for piece in pieces(batch):
                 features, starts = _passages(piece.column("text"), 4 * STEP)
                 if len(starts):
-                    part = function(features, starts)
-                    total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([total.astype("<f4").tobytes()])], names=["part"])
-    total = np.zeros(1)
-    for row in space.store(texts.mapInArrow(run, "part binary"), name).toLocalIterator():
-        total = total + np.frombuffer(row["part"], "<f4")
-    space.drop(name)
+                    total += function(features, starts)
+        yield rows(total, "<f4")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            for row, part in zip(batch.column("row").to_pylist(), batch.column("part"),
+                                 strict=True):
+                total[row] += np.frombuffer(part.as_buffer(), "<f4")
+        yield rows(total, "<f8")
+
+    total = np.zeros(shape)
+    for row, part in texts.mapInArrow(run, "row long, part binary").repartition("row").mapInArrow(
+            add, "row long, part binary").toLocalIterator():
+        total[row] = np.frombuffer(part, "<f8")
     return total
 
 
-def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int,
-                 space: Workspace) -> np.ndarray:
+def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.ndarray:
     """A whitened vector for each feature, by randomised decomposition of the passages.
 
     Two passes over ``texts (text)``: the first multiplies the passages with a
@@ -120,19 +130,18 @@ def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int,
         passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(features))))
         out = np.stack([np.bincount(features, column[passage], FEATURES)
                         for column in np.ascontiguousarray(seen.T)], axis=1)
-        return (out * weights[:, None]).reshape(-1)
+        return out * weights[:, None]
 
-    rough = _summed(texts, range_of, space, "range")
-    if len(rough) == 1:
+    rough = _summed(texts, range_of, (FEATURES, width))
+    if not rough.any():
         return np.zeros((FEATURES, dimensions), np.float32)
-    basis = (np.linalg.qr(rough.reshape(FEATURES, width))[0] * weights[:, None]).astype(np.float32)
+    basis = (np.linalg.qr(rough)[0] * weights[:, None]).astype(np.float32)
 
     def strength(features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         seen = _sums(basis, features, starts)
-        return (seen.T @ seen).reshape(-1)
+        return seen.T @ seen
 
-    values, vectors = np.linalg.eigh(
-        _summed(texts, strength, space, "strength").reshape(width, width))
+    values, vectors = np.linalg.eigh(_summed(texts, strength, (width, width)))
     values, vectors = values[-dimensions:], vectors[:, -dimensions:]
     return (basis @ vectors / np.sqrt(np.maximum(values, max(values[-1] * 1e-9, 1e-30)))).astype(np.float32)
 
@@ -261,11 +270,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
             _text_counts, "f long, n long").groupBy("f").agg(F.sum("n")).collect():
         counts[f] = n
     weights = np.log1p((counts[FEATURES] + 1) / (counts[:FEATURES] + 1))
-    share = settings.fit_documents / max(source.count(), 1)
-    chosen = source.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = space.store(chosen.select("text").unionByName(items.select("text")).repartition(8),
-                         "sample")
-    vectors = word_vectors(sample, weights, settings.dimensions, space)
+    vectors = word_vectors(source.select("text").unionByName(items.select("text")), weights,
+                           settings.dimensions)
     shared = spark.sparkContext.broadcast(vectors)
     leaks = []
     for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
