@@ -278,5 +278,17 @@ def test_replies_are_placed_behind_what_they_quote(spark):
                      4: (4, 0, ""), 5: (5, 0, "Hm"), 6: (6, 0, "")}
 
 
+def test_partly_quoted_messages_are_linked(spark):
+    # Made-up exchanges: trimmed, answered in parts, two quoted, and equal short texts.
+    rows = [(1, "Lunch at noon?\nOr at one?\nBring a coat."), (2, "> Or at one?\nFine."),
+            (3, "> Lunch at noon?\nNo.\n> Bring a coat.\nYes."), (4, "Who has the key?"),
+            (5, "> Who has the key?\n> Fine.\nI do."), (6, "> Fine.\nThanks"),
+            (7, "> I do.\nThanks"), (8, "> > I do.\n> Thanks\nWelcome"),
+            (9, "> > Who has the key?\nSame question")]
+    found = {r["message_id"]: r["replies_to"] for r in quotations.linked_conversations(
+        spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: None, 2: 1, 3: 1, 4: None, 5: 4, 6: 2, 7: 5, 8: 7, 9: 5}
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])

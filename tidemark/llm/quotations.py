@@ -1,10 +1,11 @@
 """Conversations rebuilt from what messages quote.
 
 Lines that start with ``>`` quote an earlier message, one level for each sign.
-What a message quotes at one level is normalised, hashed and looked up among
-the messages' own words, which gives the message it replies to.  Replies are
-then followed up to the first message of their conversation.  Everything is
-made of DataFrame operations.
+Every quoted line, and all that is quoted at one level, is hashed and looked up
+among what earlier messages have one level higher, which gives the message it
+replies to.  What stands one level deeper tells equal texts apart.  Replies are
+then followed up to the first message of their conversation.  Everything is made
+of DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,32 +18,57 @@ from tidemark.session import Workspace
 _MOST_DOUBLINGS = 40
 
 
-def _key(lines: Column) -> Column:
-    """The hash of a passage without letter case and layout; null if nothing is left."""
-    plain = F.lower(F.btrim(F.regexp_replace(F.array_join(lines, " "), r"\s+", " ")))
-    return F.when(plain != "", F.sha2(plain, 256))
-
-
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """``message_id``, the message's ``own_text``, and hashes of it and of its first quotation.
+    """``message_id``, the message's ``own_text``, ``quote_depth`` and its ``lines``.
 
-    ``quote_depth`` is the deepest level quoted.  Lines at one level belong
-    together even if replies stand between them.
+    ``quote_depth`` is the deepest level quoted.  ``lines`` are those that have
+    words, with their level, without letter case and layout.
     """
     signs = F.transform(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda line: F.struct(
         F.regexp_extract(line, r"^((?:\s*>)*)", 1).alias("signs"), line.alias("line")))
     lines = F.transform(signs, lambda s: F.struct(
         F.length(F.regexp_replace(s["signs"], r"\s", "")).alias("level"),
         F.substring(s["line"], F.length(s["signs"]) + 1, F.length(s["line"])).alias("line")))
-
-    def at(level: int) -> Column:
-        return F.transform(F.filter("lines", lambda s: s["level"] == level), lambda s: s["line"])
-
+    own = F.transform(F.filter("lines", lambda s: s["level"] == 0), lambda s: s["line"])
+    plain = F.transform("lines", lambda s: F.struct(s["level"].alias("level"), F.lower(F.btrim(
+        F.regexp_replace(s["line"], r"\s+", " "))).alias("words")))
     return messages.select(
         F.col("message_id").cast("long").alias("message_id"), lines.alias("lines")).select(
-        "message_id", F.btrim(F.array_join(at(0), "\n"), F.lit(" \n")).alias("own_text"),
-        _key(at(0)).alias("own_key"), _key(at(1)).alias("quoted_key"),
-        F.array_max(F.transform("lines", lambda s: s["level"])).alias("quote_depth"))
+        "message_id", F.btrim(F.array_join(own, "\n"), F.lit(" \n")).alias("own_text"),
+        F.array_max(F.transform("lines", lambda s: s["level"])).alias("quote_depth"),
+        F.filter(plain, lambda s: s["words"] != "").alias("lines"))
+
+
+def _passages(parsed: DataFrame) -> DataFrame:
+    """Each line, and each level as a whole, with what stands one level deeper before it."""
+    def at(level: Column) -> Column:
+        return F.array_join(F.transform(F.filter(
+            "lines", lambda s: s["level"] == level), lambda s: s["words"]), " ")
+
+    def passage(whole: bool, level: Column, words: Column, deeper: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), level.alias("level"), words.alias("words"),
+                        deeper.alias("deeper"))
+
+    def line(s: Column, i: Column) -> Column:
+        before = F.get("lines", i - 1)
+        return passage(False, s["level"], s["words"], F.when(
+            before["level"] == s["level"] + 1, before["words"]).otherwise(""))
+
+    wholes = F.transform(F.array_distinct(F.transform("lines", lambda s: s["level"])),
+                         lambda level: passage(True, level, at(level), at(level + 1)))
+    return parsed.select("message_id", F.explode(F.concat(wholes, F.transform("lines", line)))
+                         .alias("p")).select("message_id", "p.*")
+
+
+def _keyed(passages: DataFrame, level: Column) -> DataFrame:
+    """A hash of each passage at ``level``, and one together with what stands deeper."""
+    keys = F.array(F.struct(F.lit(False).alias("placed"), F.lit("").alias("deeper")),
+                   F.struct(F.lit(True).alias("placed"), F.col("deeper").alias("deeper")))
+    return passages.withColumn("k", F.explode(F.filter(
+        keys, lambda k: ~k["placed"] | (k["deeper"] != "")))).select(
+        "message_id", "level", "whole", "k.placed", F.length("words").alias("size"),
+        F.sha2(F.concat_ws("\n", F.col("whole").cast("string"), level.cast("string"), "words",
+                           "k.deeper"), 256).alias("key"))
 
 
 def linked_conversations(messages: DataFrame) -> DataFrame:
@@ -51,23 +77,29 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     Takes ``message_id, text``; ids grow with time.  Returns ``message_id,
     conversation_id, position, replies_to, quote_depth, own_text``:
     ``conversation_id`` is the first message's id, ``position`` the number of
-    replies in between.  If several messages say what is quoted, the first one
-    counts; a quotation that no earlier message says links to nothing.  Null and
+    replies in between.  A quotation may be trimmed or answered in parts.  A message
+    that quotes several replies to the one it shares most with.  If several say the
+    same and quote the same before it, the first one counts; a quotation that no
+    earlier message says links to nothing.  Null and
     empty texts link to nothing; rows without an id are left out, and of rows
     that repeat an id one stays.
     """
     space = Workspace(messages.sparkSession, "quotations")
     parsed = space.store(parsed_messages(messages).filter("message_id is not null").groupBy(
         "message_id").agg(F.min(F.struct(
-            "own_text", "own_key", "quoted_key", "quote_depth")).alias("m")).select(
+            "own_text", "quote_depth", "lines")).alias("m")).select(
         "message_id", "m.*"), "messages")
     # Stored, so that Spark can split the join where one passage is quoted very often.
-    said = space.store(parsed.filter("own_key is not null").groupBy(
-        F.col("own_key").alias("quoted_key")).agg(F.min("message_id").alias("replies_to")), "said")
-    links = space.store(
-        parsed.select("message_id", "quoted_key").join(said, "quoted_key", "left").select(
-            "message_id", F.when(F.col("replies_to") < F.col("message_id"), F.col("replies_to"))
-            .alias("replies_to")), "links")
+    passages = _passages(parsed)
+    said = space.store(_keyed(passages, F.col("level")).groupBy("key").agg(
+        F.min("message_id").alias("replies_to")), "said")
+    quoted = space.store(_keyed(passages.filter("level > 0"), F.col("level") - 1), "quoted")
+    shared = quoted.join(said, "key").filter("replies_to < message_id").groupBy(
+        "message_id", "level", "placed", "whole", "replies_to").agg(F.sum("size").alias("size"))
+    best = shared.groupBy("message_id").agg(F.max(F.struct(
+        (-F.col("level")).alias("near"), "placed", "whole", "size", "replies_to")).alias("best"))
+    links = space.store(parsed.select("message_id").join(best, "message_id", "left").select(
+        "message_id", "best.replies_to"), "links")
     # Each round doubles the distance that a message looks back.
     reach = links.select("message_id", F.coalesce("replies_to", "message_id").alias("up"),
                          F.col("replies_to").isNotNull().cast("long").alias("steps"))
@@ -84,6 +116,6 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
         reach = following.drop("moved")
         if not moved:
             break
-    return parsed.join(links, "message_id").join(reach, "message_id").select(
+    return parsed.drop("lines").join(links, "message_id").join(reach, "message_id").select(
         "message_id", F.col("up").alias("conversation_id"), F.col("steps").alias("position"),
         "replies_to", "quote_depth", "own_text")
