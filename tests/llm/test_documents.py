@@ -254,6 +254,22 @@ def test_license_notice_and_its_differences(docs, none):
     assert licenses.license_statements(none).count() == 0
 
 
+def test_file_headers_are_found_across_line_breaks(spark):
+    texts = ["/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+             " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+             " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\nint x;",
+             "# This program is free software: you can redistribute it and/or modify\n"
+             "# it under the terms of the GNU General Public License as published by\n"
+             "# the Free Software Foundation, either version 3 of the License, or\n"
+             "# (at your option) any later version.\n",
+             "Released under the MIT License.\nLicensed under CC BY 4.0.\n"]
+    found = licenses.license_statements(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["license"], r["start"], r["missing"]) for r in found] == [
+        (0, "MPL-2.0", 3, []), (1, "GPL-3.0-or-later", 2, []), (2, "MIT", 0, []),
+        (2, "CC-BY-4.0", 32, [])]
+
+
 def test_audit_names_each_damaged_record(spark):
     schema = "archive string, record_offset long, content string"
     rows = [(f"a{i % 3}", i * 700_000, f"record {i}") for i in range(60)]

@@ -31,9 +31,20 @@ NOTICES = (
                    "use this file except in compliance with the License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it "
+                         "under the terms of the GNU General Public License as published by the "
+                         "Free Software Foundation; either version 2 of the License, or (at your "
+                         "option) any later version."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it "
+                         "under the terms of the GNU General Public License as published by the "
+                         "Free Software Foundation, either version 3 of the License, or (at your "
+                         "option) any later version."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                "v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain "
+                "one at https://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -43,7 +54,7 @@ NOTICES = (
 @dataclass(frozen=True)
 class LicenseSettings:
     notices: tuple[tuple[str, str], ...] = NOTICES
-    #: Lines with this text, in any letter case, begin a candidate passage.
+    #: A notice has this text, in any letter case; what stands around it is a candidate passage.
     cue: str = "licen[sc]|hereby granted"
     #: Share of a notice's words that must stand in the passage, in order.
     least_share: float = 0.9
@@ -73,20 +84,20 @@ class _Matcher:
         for cue in self.cue.finditer(text):
             if cue.start() < done:
                 continue
-            start = text.rfind("\n", done, cue.start()) + 1 or done
-            start = max(start, cue.start() - self.longest)
+            start = max(done, cue.start() - self.longest)
             passage = text[start:cue.start() + self.longest]
             ranked = []
             for name, words, length, compressor in self.known:
                 part = passage[:cue.start() - start + length].encode("utf-8", "replace")
                 saved = len(self.plain.compress(part)) - len(compressor.compress(part))
                 ranked.append((saved / len(part), saved, length, name, words))
-            found = self._confirm(passage, sorted(ranked, reverse=True))
+            found = self._confirm(passage, cue.start() - start, sorted(ranked, reverse=True))
             if found:
                 done = start + found.pop("end")
                 yield found | {"start": start + found["start"]}
 
-    def _confirm(self, passage: str, ranked: list[tuple]) -> dict | None:
+    def _confirm(self, passage: str, cue: int, ranked: list[tuple]) -> dict | None:
+        """The notice that fits best around the cue."""
         spans = [m.span() for m in _WORD.finditer(passage)]
         own = [passage[a:b].lower() for a, b in spans]
         best = None
@@ -95,10 +106,15 @@ class _Matcher:
                 break
             same = [b for b in SequenceMatcher(None, words, own, False).get_matching_blocks()
                     if b.size]
+            # Single words far before the notice are not part of it.
+            while len(same) > 1 and same[1].b - same[0].b > same[1].a - same[0].a + same[0].size:
+                same = same[1:]
             share = sum(b.size for b in same) / len(words)
             if share < self.settings.least_share:
                 continue
             first, last = same[0].b, same[-1].b + same[-1].size
+            if not spans[first][0] <= cue < spans[last - 1][1]:
+                continue
             held = {w for b in same for w in range(b.a, b.a + b.size)}
             kept = {w for b in same for w in range(b.b, b.b + b.size)}
             result = {"license": name, "start": spans[first][0], "end": spans[last - 1][1],
