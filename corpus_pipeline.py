@@ -3,6 +3,8 @@
 ``STAGES`` names the steps in order.  Each takes ``(spark, docs, data_dir)``,
 where ``docs`` is what the step before has kept, and returns documents with the
 same columns; the last one writes the token file and describes its documents.
+The first step numbers the rows in ``row_key``, by which later ones remove rows:
+document ids can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -19,32 +21,31 @@ from tidemark.session import Workspace, work_dir
 from tidemark.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the documents named in ``ids (unwanted)``; rows without an id stay."""
-    return docs.join(ids, docs["doc_id"] == ids["unwanted"], "left_anti")
-
-
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current quality policy.
 
     The ledger is stored beside the documents, so the policy reads stored bits.
     """
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    keyed = docs.withColumn("row_key", F.monotonically_increasing_id())
+    rows = keyed.select("doc_id", "text", F.struct(*keyed.columns).alias("document"))
     stored = Workspace(spark, "quality").store(
         ledger(rows, carried=("document",)).select("document", "failed_rules"), "ledger")
     return stored.filter(~fails(POLICIES[CURRENT_POLICY])).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("unwanted"))
-    return _without(docs, copies)
+    """Keep the row with the smallest id of each group of near duplicates; no id comes last."""
+    groups = near_duplicates(docs, id_column="row_key").select("row_key", "component_id")
+    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return docs.join(kept.select("first.row_key"), "row_key", "left_semi")
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat an item of the benchmark."""
-    leaks = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, leaks.select(F.col("doc_id").alias("unwanted")))
+    leaks = benchmark_leaks(docs.select(F.col("row_key").alias("doc_id"), "text"),
+                            read_table(spark, data_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
         F.max("copies").cast("int").alias("taken_times")).filter("taken_times > 0")
     return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(
         *(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), F.col(
-            "taken_times"))).alias("taken_copy")).drop("taken_copy")
+            "taken_times"))).alias("taken_copy")).drop("taken_copy", "row_key")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

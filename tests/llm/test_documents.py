@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import (decontamination, fixity, licenses, mixing, near_duplicates,
                           personal_data, quality_ledger, quotations, scoring, token_files)
 from tidemark.llm.ans import CorruptBlockError, Table
@@ -306,5 +307,19 @@ def test_partly_quoted_messages_are_linked(spark):
     assert found == {1: None, 2: 1, 3: 1, 4: None, 5: 4, 6: 2, 7: 5, 8: 7, 9: 5}
 
 
+def test_rows_without_their_own_id_are_removed_too(spark, tmp_path):
+    leak = prose(3, 60) + " " + ITEM + " " + prose(4, 30)
+    rows = [(None, prose(1, 90)), (None, prose(1, 90)), (5, prose(2, 90)), (5, prose(2, 90)),
+            (None, leak), (None, prose(7, 90)), (6, prose(7, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(7, ITEM)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:3]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{i}")
+        docs = spark.read.parquet(f"{tmp_path}/{i}")
+    assert {(r["doc_id"], r["text"]) for r in docs.collect()} == {rows[0], rows[2], rows[6]}
+    assert docs.count() == 3
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
