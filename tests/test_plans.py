@@ -58,3 +58,8 @@ def test_hot_key_ranking_windows_only_the_top_rows(spark, small_dir):
     # rows the per-task top-k step kept.
     assert _unpartitioned_windows(plan) == 1
     assert "TakeOrderedAndProject" in plan
+
+
+def test_category_shares_do_not_gather_a_column_in_one_task(spark, small_dir):
+    plan = drift.categorical_psi(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    assert "Window" not in plan.toString()

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,15 +38,16 @@ def categorical_psi(baseline: DataFrame, current: DataFrame, columns: Sequence[s
                     eps: float = 1e-6, threshold: float = 0.1) -> DataFrame:
     """One row per column: psi, drifted and the number of categories."""
     counts = category_counts(baseline, current, columns)
-    per_feature = Window.partitionBy("feature")
-    shares = (counts
-              .withColumn("a", F.try_divide(F.col("n_base").cast("double"),
-                                            F.sum("n_base").over(per_feature)))
-              .withColumn("b", F.try_divide(F.col("n_cur").cast("double"),
-                                            F.sum("n_cur").over(per_feature))))
+    # One row per column, so a column's values need not meet in one task.
+    totals = counts.groupBy("feature").agg(
+        F.sum("n_base").alias("all_base"), F.sum("n_cur").alias("all_cur"),
+        (1 + eps * F.count(F.lit(1))).alias("mass"))
+    shares = (counts.join(F.broadcast(totals), "feature")
+              .withColumn("a", F.try_divide(F.col("n_base").cast("double"), F.col("all_base")))
+              .withColumn("b", F.try_divide(F.col("n_cur").cast("double"), F.col("all_cur"))))
     smoothed = (shares
-                .withColumn("p", (F.col("a") + eps) / F.sum(F.col("a") + eps).over(per_feature))
-                .withColumn("q", (F.col("b") + eps) / F.sum(F.col("b") + eps).over(per_feature)))
+                .withColumn("p", (F.col("a") + eps) / F.col("mass"))
+                .withColumn("q", (F.col("b") + eps) / F.col("mass")))
     terms = smoothed.withColumn("t", (F.col("p") - F.col("q")) * F.ln(F.col("p") / F.col("q")))
     result = terms.groupBy("feature").agg(
         F.sum("t").alias("psi_sum"),
