@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.pack_plans import Filling, plan_sequences
 from tidemark.llm.text import pieces
 from tidemark.llm.token_files import tokenizer_document
-from tidemark.llm.tokens import WordEncoder
+from tidemark.llm.tokens import word_encoder
 from tidemark.session import Workspace
 from tidemark.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, settings: PackingSetting
     most = settings.sequence_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, numbering = WordEncoder(tokenizer_json), _Numbering(most)
+        encoder, numbering = word_encoder(tokenizer_json), _Numbering(most)
         part = TaskContext.get().partitionId()
         for batch in batches:
             for some in pieces(batch):

@@ -8,6 +8,7 @@ words it has met and asks the tokenizer only for new ones.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -52,7 +53,9 @@ class WordEncoder:
         return [t.id for t in self.tokenizer.model.tokenize(word.translate(self._spelling))]
 
     def _by_library(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # The tokenizer's own result for a word takes far more memory than its ids.
+        return [e.ids for i in range(0, len(words), 2048) for e in
+                self.tokenizer.encode_batch_fast(words[i:i + 2048], add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         plain = [self._letters.fullmatch(w) is not None for w in words]
@@ -90,3 +93,9 @@ class WordEncoder:
         ids = self._ids[0][np.repeat(self._starts[place] - offset[:-1], lengths)
                            + np.arange(offset[-1])]
         return ids, offset[words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that all tasks of one Python worker share, with the words it has met."""
+    return WordEncoder(tokenizer_json)
