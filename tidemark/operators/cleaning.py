@@ -23,6 +23,7 @@ task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,29 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+_REPEATED_TOGETHER = 4096
+
+
+def thin_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Undo repeated loads: divide each row's copies by the fewest any row of its group has.
+
+    A group is the rows that share ``keys``.  If it was loaded m times, every row in it
+    occurs at least m times and a row that was exported twice 2 m times; one in m copies
+    stays, rounded down.  Rows are equal if all columns are (NULL = NULL, NaN = NaN).
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    loads = copies.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(
+        F.min("_copies").alias("_loads"))
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    kept = F.floor(F.col("_copies") / F.col("_loads"))
+    # Repeated in steps, as one row may stand for any number of copies.
+    step = F.explode(F.sequence(F.lit(0), kept - 1, F.lit(_REPEATED_TOGETHER)))
+    some = F.least(kept - F.col("_step"), F.lit(_REPEATED_TOGETHER)).cast("int")
+    return (copies.join(loads, same).select("*", step.alias("_step"))
+            .select(*df.columns, F.explode(F.array_repeat(F.lit(0), some)).alias("_copy"))
+            .drop("_copy"))
+
+
 def encode_with(df: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Replace every codebook column by its integer code, keeping positions."""
     present = {c: cb for c, cb in codebooks.items() if c in df.columns}

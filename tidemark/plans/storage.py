@@ -50,6 +50,14 @@ def rotate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                        work_dir(spark, "history-store"))
 
 
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after batches that were appended several times are back to one copy."""
+    root = work_dir(spark, "history-repair")
+    history.create_store(tables.history(spark, data_dir), root)
+    history.repair_store(spark, root)
+    return history.read_store(spark, root)
+
+
 def csv_scan_typed_files(spark: SparkSession, history_csv: str, batch_csv: str) -> DataFrame:
     """History and current batch exports read with the declared schema, tagged by source."""
     h = csv_io.read_csv_typed(spark, history_csv, SUBSCRIBER_SCHEMA)

@@ -9,9 +9,9 @@ One training run:
 4. register the model under the next version of its name and append the
    run's accuracy to the metrics log.
 
-Scoring jobs load a stored model version instead of refitting.  Within one
-shared folder, the model trained from a given history is stored once and
-reused by every scoring job that asks for it.
+Scoring jobs load a stored model version instead of refitting.  A registry in the
+shared folder says which model was trained from which history, so this also works in
+a later process.
 """
 
 from __future__ import annotations
@@ -101,49 +101,50 @@ def run_training(spark: SparkSession, data_dir: str, root: str,
                        counts.get("test", 0), acc, majority)
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, tables.HISTORY))
-    st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    text = f"{data_dir}|{st.getLen()}|{st.getModificationTime()}"
-    return hashlib.md5(text.encode()).hexdigest()[:16]
+def _registry(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/model-registry"
 
 
-_RUNS: dict[str, TrainingRun] = {}
+def _history_identity(spark: SparkSession, data_dir: str) -> str:
+    """What tells a history from another or changed one without reading it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        tables.table_path(data_dir, tables.HISTORY))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size, status = files.getContentSummary(path), files.getFileStatus(path)
+    text = (f"{status.getPath()}|{size.getLength()}|{size.getFileCount()}"
+            f"|{status.getModificationTime()}")
+    return hashlib.md5(text.encode()).hexdigest()
 
 
-def _run_key(spark: SparkSession, data_dir: str) -> str:
-    # A stored run holds DataFrames, which end with their session.
-    application = spark.sparkContext.applicationId
-    return f"{application}|{shared_root(spark)}|{_fingerprint(spark, data_dir)}"
-
-
-def _remember(spark: SparkSession, data_dir: str, run: TrainingRun) -> TrainingRun:
-    """Record a finished run as the stored model of this history, loading it back."""
-    key = _run_key(spark, data_dir)
-    if key not in _RUNS:
-        run.model = models.load_version(f"{run.root}/models", MODEL_NAME, run.version)
-        _RUNS[key] = run
-    return _RUNS[key]
+def _register(spark: SparkSession, data_dir: str, run: TrainingRun) -> None:
+    """Let later jobs, in this process or another, find the run by its history."""
+    models.register(spark, _registry(spark), _history_identity(spark, data_dir), {
+        "root": run.root, "version": run.version, "train_rows": run.train_rows,
+        "test_rows": run.test_rows, "accuracy": run.accuracy,
+        "majority_share": run.majority_share})
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The model saved by a training run on this history, loaded from its version.
+    """The newest model trained on this history, loaded from its saved version.
 
-    If no run on this history has been stored under the shared folder yet,
-    one is run first.  Runs are keyed by the history file's identity.
+    If the shared folder has none yet, one is trained first.
     """
-    key = _run_key(spark, data_dir)
-    if key in _RUNS:
-        return _RUNS[key]
-    run = run_training(spark, data_dir, work_dir(spark, "train"))
-    return _remember(spark, data_dir, run)
+    known = models.find_registered(spark, _registry(spark), _history_identity(spark, data_dir))
+    if not known or not models.is_stored(
+            spark, f"{known['root']}/models", MODEL_NAME, known["version"]):
+        run = run_training(spark, data_dir, work_dir(spark, "train"))
+        _register(spark, data_dir, run)
+        known = models.find_registered(spark, _registry(spark),
+                                       _history_identity(spark, data_dir))
+    return TrainingRun(
+        model=models.load_version(f"{known['root']}/models", MODEL_NAME, known["version"]),
+        sided=spark.read.parquet(f"{known['root']}/split"), **known)
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feature table 80/20, fit the forest, score, register and log."""
     run = run_training(spark, data_dir, work_dir(spark, "train"))
-    _remember(spark, data_dir, run)
+    _register(spark, data_dir, run)
     return run.result(spark)
 
 

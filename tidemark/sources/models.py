@@ -1,7 +1,8 @@
 """The model store: fitted pipelines saved under ``root/<name>/<version>``.
 
 A version is written once; saving over an existing version fails.  Version
-numbers continue from the training-run log.
+numbers continue from the training-run log.  A registry beside the models says what
+each was trained on, so that a job in another process finds and loads it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.snapshots import SnapshotFolder
+
 
 class VersionExistsError(RuntimeError):
     """The requested model version is already stored."""
@@ -42,6 +45,10 @@ def _exists(spark, path: str) -> bool:
     return files.exists(p)
 
 
+def is_stored(spark, root: str, name: str, version: int) -> bool:
+    return _exists(spark, version_path(root, name, version))
+
+
 def last_stored_version(spark, root: str, name: str) -> int:
     """The highest version of ``name`` that the store at ``root`` holds (0 if none)."""
     files, p = _folder(spark, f"{root.rstrip('/')}/{_slug(name)}")
@@ -62,3 +69,13 @@ def save_version(model: PipelineModel, root: str, name: str, version: int, spark
 
 def load_version(root: str, name: str, version: int) -> PipelineModel:
     return PipelineModel.load(version_path(root, name, version))
+
+
+def register(spark, registry: str, trained_on: str, details: dict) -> None:
+    """Record ``details`` of the newest model that was trained on ``trained_on``."""
+    SnapshotFolder(spark, registry).update(lambda known: known | {trained_on: details})
+
+
+def find_registered(spark, registry: str, trained_on: str) -> dict | None:
+    """The details registered for ``trained_on``, if there are any."""
+    return SnapshotFolder(spark, registry).latest().entries.get(trained_on)
