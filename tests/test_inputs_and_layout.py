@@ -23,7 +23,7 @@ def test_forest_is_the_same_for_any_layout(spark):
     rows = spark.range(600).select(
         (F.col("id") % 7).alias("a"), (F.xxhash64("id") % 11).alias("b"),
         ((F.col("id") % 7 > 3) != (F.xxhash64("id") % 5 == 0)).cast("int").alias("label"))
-    settings = ForestSettings(num_trees=5, max_depth=4, candidates="auto", partitions=4)
+    settings = ForestSettings(num_trees=5, max_depth=4, candidates="auto", least_partitions=4)
     trees = {fit_forest(layout, ["a", "b"], "label", settings).stages[-1].toDebugString.split(
         "\n", 1)[1] for layout in (rows, rows.repartition(9), rows.orderBy(F.desc("b")).coalesce(1))}
     assert len(trees) == 1

@@ -31,9 +31,10 @@ class ForestSettings:
     candidates: str = "4"
     max_bins: int = 32
     min_instances: int = 1
-    # Both change the trees, so they are settings and don't follow the machine.
+    # These change the trees, so they are settings and don't follow the machine.
     memory_mb: int = 256
-    partitions: int = 32
+    least_partitions: int = 32
+    partition_rows: int = 250_000
 
 
 DEFAULT = ForestSettings()
@@ -63,7 +64,8 @@ def laid_out(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFram
 
 def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS,
                label: str = LABEL_COLUMN, settings: ForestSettings = DEFAULT) -> PipelineModel:
-    data = laid_out(train, [*features, label], settings.partitions).withColumn(
+    partitions = max(settings.least_partitions, -(-train.count() // settings.partition_rows))
+    data = laid_out(train, [*features, label], partitions).withColumn(
         label, F.col(label).cast("double"))
     return forest_pipeline(features, label, settings).fit(data)
 

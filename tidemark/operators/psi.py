@@ -225,7 +225,6 @@ def compare(baseline: DataFrame, current: DataFrame, columns: Sequence[str],
     if current_keys and shared_keys:
         raise ValueError("use either current_keys or shared_keys")
     spark = baseline.sparkSession
-    zero = F.lit(0).cast("bigint")
     if not shared_keys:
         bounds = global_bounds(baseline, columns)
         # One row per watched column: small by construction.
@@ -249,12 +248,17 @@ def compare(baseline: DataFrame, current: DataFrame, columns: Sequence[str],
         stats = (_count_arrays(base, shared_keys, bins, "base")
                  .join(_count_arrays(cur, shared_keys, bins, "cur"), on, "full")
                  .join(keyed, on, "left"))
-    stats = (stats.withColumn("base_counts", F.coalesce("base_counts", _empty_counts(bins)))
-             .withColumn("cur_counts", F.coalesce("cur_counts", _empty_counts(bins)))
-             .withColumn("base_rows", F.coalesce("base_rows", zero))
-             .withColumn("cur_rows", F.coalesce("cur_rows", zero))
-             .withColumn("base_missing", F.coalesce("base_missing", zero)))
-    return finish(stats, settings)
+    return finish(_filled(stats, bins), settings)
+
+
+def _filled(stats: DataFrame, bins: int) -> DataFrame:
+    """Zeros where one side of a comparison has no rows."""
+    zero = F.lit(0).cast("bigint")
+    return stats.withColumns({
+        "base_counts": F.coalesce("base_counts", _empty_counts(bins)),
+        "cur_counts": F.coalesce("cur_counts", _empty_counts(bins)),
+        "base_rows": F.coalesce("base_rows", zero), "cur_rows": F.coalesce("cur_rows", zero),
+        "base_missing": F.coalesce("base_missing", zero)})
 
 
 REPORT_COLUMNS = ["feature", "psi", "drifted", "status", "n_below", "n_above", "n_null"]
@@ -266,6 +270,37 @@ def drift_report(baseline: DataFrame, current: DataFrame, columns: Sequence[str]
     return compare(baseline, current, columns, settings).select(*REPORT_COLUMNS)
 
 
+def value_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """How often each value occurs per (keys, column): ``*keys, feature, value, rows``.
+
+    Such counts add up: those of two tables are those of both together.
+    """
+    values = _as_double(df, keys, columns).unpivot(list(keys), list(columns), "feature", "value")
+    # Adding zero turns -0.0 into 0.0.
+    return values.groupBy(*keys, "feature", (F.col("value") + 0.0).alias("value")).agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def drift_from_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str],
+                      settings: PsiSettings = DEFAULT) -> DataFrame:
+    """What :func:`drift_report` gives, from both sides' ``feature, value, rows``."""
+    valid = F.when(~F.isnan("value"), F.col("value"))
+    found = baseline.groupBy("feature").agg(F.min(valid).alias("lo"), F.max(valid).alias("hi"))
+    watched = baseline.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    # One row for each watched column.
+    bounds = F.broadcast(watched.join(found, "feature", "left"))
+
+    def side(counts: DataFrame, prefix: str) -> DataFrame:
+        codes = counts.join(bounds, "feature").groupBy(
+            "feature", bin_code("value", "lo", "hi", settings.bins).alias("code")).agg(
+            F.sum("rows").alias("n"))
+        return _count_arrays(codes, [], settings.bins, prefix)
+
+    stats = bounds.join(side(baseline, "base"), "feature", "left").join(
+        side(current, "cur"), "feature", "left")
+    return finish(_filled(stats, settings.bins), settings).select(*REPORT_COLUMNS)
+
+
 def drift_verdict(report: DataFrame) -> DataFrame:
     """One row: has any column drifted?  False when nothing is watched."""
     return report.agg(

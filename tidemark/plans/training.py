@@ -72,6 +72,20 @@ def _side_counts(sided: DataFrame) -> dict[str, int]:
     return {r["side"]: r["count"] for r in sided.groupBy("side").count().collect()}
 
 
+def save_and_log(runs: DataFrame, root: str, model: PipelineModel, accuracy_: float) -> int:
+    """Save a model under the next version of its name and append its accuracy to the log."""
+    spark = runs.sparkSession
+    version = max(models.next_version(runs, MODEL_NAME),
+                  models.last_stored_version(spark, f"{root}/models", MODEL_NAME) + 1)
+    models.save_version(model, f"{root}/models", MODEL_NAME, version, spark)
+    log_path = f"{root}/metrics_log"
+    metrics.seed_log(runs, log_path)
+    known = runs.select("run_id").union(metrics.read_log(spark, log_path).select("run_id"))
+    run_id = (known.agg(F.max("run_id")).first()[0] or 0) + 1
+    metrics.log_metric(spark, log_path, EXPERIMENT_NAME, run_id, "accuracy", accuracy_)
+    return version
+
+
 def run_training(spark: SparkSession, data_dir: str, root: str,
                  source: DataFrame | None = None,
                  settings: ForestSettings = forest.DEFAULT) -> TrainingRun:
@@ -88,15 +102,7 @@ def run_training(spark: SparkSession, data_dir: str, root: str,
     model = forest.fit_forest(train, settings=settings)
     acc = forest.accuracy_of(forest.predict(model, test)).first()["accuracy"]
     majority = forest.majority_share(test)
-    runs = tables.model_runs(spark, data_dir)
-    version = max(models.next_version(runs, MODEL_NAME),
-                  models.last_stored_version(spark, f"{root}/models", MODEL_NAME) + 1)
-    models.save_version(model, f"{root}/models", MODEL_NAME, version, spark)
-    log_path = f"{root}/metrics_log"
-    metrics.seed_log(runs, log_path)
-    known = runs.select("run_id").union(metrics.read_log(spark, log_path).select("run_id"))
-    run_id = (known.agg(F.max("run_id")).first()[0] or 0) + 1
-    metrics.log_metric(spark, log_path, EXPERIMENT_NAME, run_id, "accuracy", acc)
+    version = save_and_log(tables.model_runs(spark, data_dir), root, model, acc)
     return TrainingRun(root, model, version, sided, counts.get("train", 0),
                        counts.get("test", 0), acc, majority)
 

@@ -27,7 +27,7 @@ class ImportedFile:
 def _fields(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """``line`` and its ``fields`` as text; ``fields._broken`` is set if their number is wrong."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.regexp_replace("value", "^﻿|\r$", "").alias("line"))
+        F.regexp_replace("value", r"^\uFEFF|\r$", "").alias("line"))
     text = ", ".join(f"`{name}` string" for name in [*schema.names, "_broken"])
     return lines.filter("line != ''").withColumn("fields", F.from_csv("line", text, _FORMAT))
 
@@ -38,13 +38,14 @@ def import_lines(spark: SparkSession, path: str, schema: T.StructType, target: s
     ``rows`` has one row for each whole line, repeats kept.  An empty field becomes NULL;
     so does one that is not of its column's type.  Lines that repeat the column names are
     headers, wherever they stand, and a file needs none.  Empty lines are skipped.
-    ``quarantine (line)`` holds the lines with too few or too many fields; a value with a
-    line break makes two of them.
+    ``quarantine (line)`` holds the lines with too few or too many fields or an open
+    quote; a value with a line break makes two of them.
     """
     parsed = _fields(spark, path, schema)
     names = F.array(*(F.col(f"fields.`{c}`") for c in schema.names))
     is_header = F.coalesce(names == F.array(*map(F.lit, schema.names)), F.lit(False))
-    broken = F.col("fields._broken").isNotNull()
+    # A line cut inside a quoted last field has all its fields, but leaves a quote open.
+    broken = F.col("fields._broken").isNotNull() | (F.regexp_count("line", F.lit('"')) % 2 == 1)
     typed = [F.col(f"fields.`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
     parsed.filter(~broken & ~is_header).select(*typed).write.parquet(f"{target}/rows")
     parsed.filter(broken).select("line").write.parquet(f"{target}/quarantine")
