@@ -75,7 +75,7 @@ def test_size(n: int, share: float) -> int:
     return int(math.ceil(share * n))
 
 
-def _walk(counts: list[tuple], need: int):
+def find_in_counts(counts: list[tuple], need: int):
     """First item at which the running count reaches ``need``; returns (item, before)."""
     before = 0
     for item, cnt in counts:
@@ -98,10 +98,10 @@ def exact_split(df: DataFrame, key: Column, share: float = 0.2, seed: int = 42,
         return keyed.withColumn(side, F.lit("train")).drop("_k", "_h")
     if need >= n:
         return keyed.withColumn(side, F.lit("test")).drop("_k", "_h")
-    bucket, before = _walk(buckets, need)
+    bucket, before = find_in_counts(buckets, need)
     in_bucket = keyed.filter(F.shiftright("_h", 32 - _BUCKET_BITS) == bucket)
     hashes = sorted((r[0], r[1]) for r in in_bucket.groupBy("_h").count().collect())
-    h_cut, before_h = _walk(hashes, need - before)
+    h_cut, before_h = find_in_counts(hashes, need - before)
     left = need - before - before_h
     at_hash = keyed.filter(F.col("_h") == h_cut).groupBy("_h", "_k").agg(
         F.count(F.lit(1)).alias("copies"))
