@@ -156,6 +156,20 @@ def test_personal_data_is_found_once_each(docs, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def test_long_runs_of_digits_and_letters(spark):
+    # Made-up texts: zeros before an address, digits without one, and a long secret.
+    zeros, secret = "0" * 5000 + "1.1.1.1", "a1B2c3D4e5" * 40
+    texts = [zeros, "7" * 300_000, "1.2.3.4.5.6.7.8", "1.2.3.256", f'token = "{secret}"']
+    found = {r["doc_id"]: r for r in personal_data.personal_data(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()}
+    spans = lambda i: [(s["start"], s["end"], s["kind"]) for s in found[i]["sure"]]
+    assert spans(0) == [(0, len(zeros), "ip")]
+    assert spans(1) == spans(3) == []
+    assert spans(2) == [(0, 7, "ip"), (8, 15, "ip")]
+    assert (9, 9 + len(secret), "secret") in [s[:3] for s in personal_data.doubtful_spans(
+        texts[4], [])]
+
+
 def test_labelers_that_agree_are_believed():
     model = personal_data.labeler_model([("11-1", 80), ("00-0", 100), ("10-1", 8), ("01-0", 9)])
     assert model["11-1"] > 0.9 > 0.1 > model["00-0"]
@@ -271,6 +285,28 @@ def test_file_headers_are_found_across_line_breaks(spark):
         (2, "CC-BY-4.0", 32, [])]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of "
+           "the GNU {}General Public License as published by the Free Software Foundation{} either "
+           "version {} of the License, or (at your option) any later version.")
+    texts = {gnu.format("library", ";", "Lesser ", ";", "2.1"): ["LGPL-2.1-or-later"],
+             gnu.format("program", ":", "Affero ", ",", "3"): ["AGPL-3.0-or-later"],
+             gnu.format("program", ":", "", ",", "3"): ["GPL-3.0-or-later"],
+             gnu.format("program", ";", "", ";", "2"): ["GPL-2.0-or-later"],
+             gnu.format("library", ";", "Library ", ";", "2"): [],
+             "Redistribution and use in source and binary forms, with or without\nmodification, are "
+             "permitted provided that the following conditions are met:": ["BSD"],
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+             "or without fee is hereby granted, provided": ["ISC"],
+             "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+             "The author has waived all copyright and related or neighboring rights to this work":
+             ["CC0-1.0"]}
+    rows = licenses.license_statements(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, expected in enumerate(texts.values()):
+        assert [r["license"] for r in rows if r["doc_id"] == i] == expected
+
+
 def test_audit_names_each_damaged_record(spark):
     schema = "archive string, record_offset long, content string"
     rows = [(f"a{i % 3}", i * 700_000, f"record {i}") for i in range(60)]
@@ -307,6 +343,28 @@ def test_partly_quoted_messages_are_linked(spark):
     assert found == {1: None, 2: 1, 3: 1, 4: None, 5: 4, 6: 2, 7: 5, 8: 7, 9: 5}
 
 
+def test_equal_openings_keep_conversations_apart(spark, monkeypatch):
+    # Made-up exchanges that open with the same words.
+    rows = [(1, "Good morning"), (2, "> Good morning\nHi"), (11, "Good morning"),
+            (12, "> Good morning\nHello"), (13, "> > Good morning\n> Hello\nHow are you?"),
+            (40, "> Good morning\nLate")]
+    for size in (1_000_000, 2):
+        monkeypatch.setattr(quotations, "_RANGE_ROWS", size)
+        found = {r["message_id"]: r["conversation_id"] for r in quotations.linked_conversations(
+            spark.createDataFrame(rows, "message_id long, text string")).collect()}
+        assert found == {1: 1, 2: 1, 11: 11, 12: 11, 13: 11, 40: 11}
+
+
+def test_corpus_mix_counts_each_row_by_itself(spark):
+    rows = [(None if i % 2 else i, prose(i, 20 + i), "abc"[i % 3], i) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row_key long")
+    kept = Counter(r["source"] for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+                   for _ in words_of(r["text"]))
+    wanted = {r["source"]: r["target"] for r in mixing.mix_sources(docs).collect()}
+    for source, target in wanted.items():
+        assert abs(kept[source] - target) <= 110
+
+
 def test_rows_without_their_own_id_are_removed_too(spark, tmp_path):
     leak = prose(3, 60) + " " + ITEM + " " + prose(4, 30)
     rows = [(None, prose(1, 90)), (None, prose(1, 90)), (5, prose(2, 90)), (5, prose(2, 90)),

@@ -39,7 +39,25 @@ NOTICES = (
                          "under the terms of the GNU General Public License as published by the "
                          "Free Software Foundation, either version 3 of the License, or (at your "
                          "option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it "
+                          "under the terms of the GNU Lesser General Public License as published "
+                          "by the Free Software Foundation; either version 2.1 of the License, or "
+                          "(at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it "
+                          "under the terms of the GNU Affero General Public License as published "
+                          "by the Free Software Foundation, either version 3 of the License, or "
+                          "(at your option) any later version."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors "
+                     "may be used to endorse or promote products derived from this software "
+                     "without specific prior written permission."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
+            "permitted provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Released under CC0 1.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
@@ -55,7 +73,11 @@ NOTICES = (
 class LicenseSettings:
     notices: tuple[tuple[str, str], ...] = NOTICES
     #: A notice has this text, in any letter case; what stands around it is a candidate passage.
-    cue: str = "licen[sc]|hereby granted"
+    cue: str = ("licen[sc]|hereby granted|neither the name|redistribution and use|public domain|"
+                "cc0|neighboring rights")
+    #: Words that make a license another one; a passage that adds one to a notice isn't that notice.
+    telling_words: frozenset[str] = frozenset(
+        {"affero", "lesser", "library", "limited", "modified", "noncommercial", "nc", "nd", "sa"})
     #: Share of a notice's words that must stand in the passage, in order.
     least_share: float = 0.9
 
@@ -121,6 +143,8 @@ class _Matcher:
                       "saved_bytes": saved,
                       "missing": [w for i, w in enumerate(words) if i not in held],
                       "added": [own[i] for i in range(first, last) if i not in kept]}
+            if self.settings.telling_words.intersection(result["added"]):
+                continue
             # Of notices that hold word for word, the longer one says more.
             key = (-len(result["missing"]) - len(result["added"]), len(words))
             if best is None or key > best[0]:

@@ -31,14 +31,14 @@ KINDS = (*SURE_KINDS, "secret")
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _NO_DIGITS = str.maketrans("", "", " ().+-")
 
 _LOCAL_PHONE = re.compile(r"\(?[0-9]{2,4}\)?[\x20-][0-9]{3,4}[\x20-][0-9]{3,5}(?![0-9])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9_/+]{16,200}(?![A-Za-z0-9])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9_/+]{16,}+(?![A-Za-z0-9])")
 
 #: Words that announce a span of each kind.
 GAZETTEER = {
@@ -76,7 +76,8 @@ def sure_spans(text: str) -> list[tuple[int, int, str]]:
     found = [(a, b, "email") for a, b in _emails(text)]
     if _DIGIT.search(text):
         found += [(*m.span(), "ip") for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(p) <= 3 and int(p or 0) <= 255 for p in (
+                      part.lstrip("0") for part in m[0].split(".")))]
         for m in _CARD.finditer(text):
             if 12 <= len(digits := m[0].translate(_NO_DIGITS)) <= 19 and luhn(digits):
                 found.append((*m.span(), "card"))

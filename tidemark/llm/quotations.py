@@ -10,12 +10,14 @@ of DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import Workspace
 
 _MOST_DOUBLINGS = 40
+#: About as many passages as one range of message ids holds.
+_RANGE_ROWS = 1_000_000
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
@@ -71,6 +73,30 @@ def _keyed(passages: DataFrame, level: Column) -> DataFrame:
                            "k.deeper"), 256).alias("key"))
 
 
+def _latest_before(said: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with the latest earlier message that has the same ``key``, if there is one.
+
+    A passage that very many messages share is cut into ranges of message ids; a range
+    that begins without such a message takes the last one of the ranges before it.
+    """
+    least, most, rows = said.agg(F.min("message_id"), F.max("message_id"), F.count("*")).first()
+    width = max(1, ((most or 0) - (least or 0)) // (1 + rows // _RANGE_ROWS))
+    part = F.floor(F.col("message_id") / width)
+    said, quoted = said.withColumn("part", part), quoted.withColumn("part", part)
+    ends = said.groupBy("key", "part").agg(F.max("message_id").alias("last"))
+    parts = quoted.select("key", "part").distinct().join(ends, ["key", "part"], "full")
+    carried = parts.withColumn("carried", F.max("last").over(Window.partitionBy("key").orderBy(
+        "part").rowsBetween(Window.unboundedPreceding, -1))).select("key", "part", "carried")
+    both = quoted.withColumn("said", F.lit(None).cast("long")).unionByName(said.select(
+        "key", "part", "message_id", F.col("message_id").alias("said")), allowMissingColumns=True)
+    # Ids up to the one before: a message does not quote itself.
+    before = Window.partitionBy("key", "part").orderBy("message_id").rangeBetween(
+        Window.unboundedPreceding, -1)
+    return both.withColumn("near", F.max("said").over(before)).filter("said is null").join(
+        carried, ["key", "part"]).withColumn("replies_to", F.coalesce("near", "carried")).filter(
+        "replies_to is not null")
+
+
 def linked_conversations(messages: DataFrame) -> DataFrame:
     """Every message without its quotations, placed in its conversation.
 
@@ -79,7 +105,7 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     ``conversation_id`` is the first message's id, ``position`` the number of
     replies in between.  A quotation may be trimmed or answered in parts.  A message
     that quotes several replies to the one it shares most with.  If several say the
-    same and quote the same before it, the first one counts; a quotation that no
+    same and quote the same before it, the latest one counts; a quotation that no
     earlier message says links to nothing.  Null and
     empty texts link to nothing; rows without an id are left out, and of rows
     that repeat an id one stays.
@@ -89,12 +115,11 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
         "message_id").agg(F.min(F.struct(
             "own_text", "quote_depth", "lines")).alias("m")).select(
         "message_id", "m.*"), "messages")
-    # Stored, so that Spark can split the join where one passage is quoted very often.
     passages = _passages(parsed)
-    said = space.store(_keyed(passages, F.col("level")).groupBy("key").agg(
-        F.min("message_id").alias("replies_to")), "said")
+    said = space.store(_keyed(passages, F.col("level")).select("key", "message_id").distinct(),
+                       "said")
     quoted = space.store(_keyed(passages.filter("level > 0"), F.col("level") - 1), "quoted")
-    shared = quoted.join(said, "key").filter("replies_to < message_id").groupBy(
+    shared = _latest_before(said, quoted).groupBy(
         "message_id", "level", "placed", "whole", "replies_to").agg(F.sum("size").alias("size"))
     best = shared.groupBy("message_id").agg(F.max(F.struct(
         (-F.col("level")).alias("near"), "placed", "whole", "size", "replies_to")).alias("best"))

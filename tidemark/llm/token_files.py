@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.ans import Table
 from tidemark.llm.text import pieces
-from tidemark.llm.tokens import WordEncoder
+from tidemark.llm.tokens import word_encoder
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -31,8 +31,8 @@ from tidemark.sources.tables import read_table
 class TokenFileSettings:
     #: Appended to each document.
     end_id: int = 1
-    section_tokens: int = 1 << 22
-    block_tokens: int = 1 << 20
+    section_tokens: int = 1 << 20
+    block_tokens: int = 1 << 18
 
 
 SECTION = ("part int, section int, start long, n_tokens long, doc_ids array<bigint>, "
@@ -85,7 +85,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_json: str,
     text order.  A null or empty text has the end id alone.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         sections = _Sections(settings, TaskContext.get().partitionId())
         for batch in batches:
             for piece in pieces(batch):
