@@ -49,13 +49,11 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words.
-
-    Rows that repeat a document id are taken equally often.
-    """
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max("copies").cast("int").alias("taken_times")).filter("taken_times > 0")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(
+    """Repeat or leave out documents so that each source has its share of the words."""
+    taken = mix_sources(docs.select(F.col("row_key").alias("doc_id"), "text", "source")).filter(
+        "copies > 0").select(F.col("doc_id").alias("row_key"),
+                             F.col("copies").cast("int").alias("taken_times"))
+    return docs.join(taken, "row_key").select(
         *(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), F.col(
             "taken_times"))).alias("taken_copy")).drop("taken_copy", "row_key")
 
