@@ -143,7 +143,10 @@ def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.n
 
     values, vectors = np.linalg.eigh(_summed(texts, strength, (width, width)))
     values, vectors = values[-dimensions:], vectors[:, -dimensions:]
-    return (basis @ vectors / np.sqrt(np.maximum(values, max(values[-1] * 1e-9, 1e-30)))).astype(np.float32)
+    # Few passages have fewer directions than asked for; the rest is rounding noise.
+    real = values > values[-1] * 1e-6
+    scale = np.where(real, 1 / np.sqrt(np.where(real, values, 1)), 0)
+    return (basis @ vectors * scale).astype(np.float32)
 
 
 class Items:
