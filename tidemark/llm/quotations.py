@@ -125,22 +125,23 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
         (-F.col("level")).alias("near"), "placed", "whole", "size", "replies_to")).alias("best"))
     links = space.store(parsed.select("message_id").join(best, "message_id", "left").select(
         "message_id", "best.replies_to"), "links")
-    # Each round doubles the distance that a message looks back.
-    reach = links.select("message_id", F.coalesce("replies_to", "message_id").alias("up"),
-                         F.col("replies_to").isNotNull().cast("long").alias("steps"))
-    reach = space.store(reach, "reach-0")
+    # Each round doubles the distance that a message looks back, until it sees the first one.
+    reach = space.store(links.select(
+        "message_id", F.coalesce("replies_to", "message_id").alias("up"),
+        F.col("replies_to").isNotNull().cast("long").alias("steps")), "reach-0")
+    placed, moving = reach.filter("steps = 0"), reach.filter("steps > 0")
     for i in range(1, _MOST_DOUBLINGS):
-        further = reach.filter("steps > 0").select(
+        further = placed.unionByName(moving).filter("steps > 0").select(
             F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("steps").alias("more"))
-        following = space.store(reach.join(further, "up", "left").select(
+        following = space.store(moving.join(further, "up", "left").select(
             "message_id", F.coalesce("top", "up").alias("up"),
             (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
             F.col("more").isNotNull().alias("moved")), f"reach-{i}")
-        moved = following.filter("moved").limit(1).count()
-        space.drop(f"reach-{i - 1}")
-        reach = following.drop("moved")
-        if not moved:
+        placed = placed.unionByName(following.filter("not moved").drop("moved"))
+        moving = following.filter("moved").drop("moved")
+        if moving.isEmpty():
             break
+    reach = placed
     return parsed.drop("lines").join(links, "message_id").join(reach, "message_id").select(
         "message_id", F.col("up").alias("conversation_id"), F.col("steps").alias("position"),
         "replies_to", "quote_depth", "own_text")
