@@ -74,6 +74,29 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_in_a_large_group_equal_all_pairs(spark):
+    """Changed copies of one text, copies of those, and texts that share only its passage."""
+    draw, words = np.random.default_rng(7), prose(50, 100).split()
+    texts = []
+    for i in range(240):
+        source = texts[int(draw.integers(len(texts)))].split() if i % 3 == 2 else words
+        copy = list(source)
+        for at in draw.choice(len(copy), int(draw.integers(0, 9)), replace=False):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy[:60] + prose(i, 40).split() if i % 10 == 9 else copy))
+    sets = [set(zip(w, w[1:], w[2:], w[3:])) for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if 100 * len(a & b) >= 80 * len(a | b)]
+    while any(label[i] != label[j] for i, j in links):
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, near_duplicates.NearDuplicateSettings(words=4))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
+    assert 1 < len(set(label)) < len(texts)
+
+
 def test_ledger_counts_like_python(docs, none):
     for r in quality_ledger.ledger(docs).filter("doc_id is not null").collect():
         text = TEXTS[r["doc_id"]] or ""

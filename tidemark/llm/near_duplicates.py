@@ -4,8 +4,8 @@ Documents with the same shingle set form one class, and only a class's smallest
 id goes on.  Classes that share a band of signature slots are candidates.  A
 bucket of candidates is not expanded into pairs: its members are first checked
 against a few pivots, above all the member that shares most buckets with others.
-Members that end up in that pivot's component need no further check; only what is left
-over is compared with the rest of its bucket, behind a bit sketch.  Every link
+Members that end up in that pivot's component need no further check; what is left over
+is compared only with texts that share one of its rarest shingles.  Every link
 is confirmed on the full shingle sets.
 """
 
@@ -18,7 +18,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -113,6 +113,55 @@ def _confirm(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
             .mapInPandas(_confirmed(settings.words, settings.percent), "a long, b long"))
 
 
+def _shingle_rows(words: int):
+    """One row for each different shingle of each text; ``text`` tells rows of one id apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                sets = shingle_sets(piece.column("text"), words)
+                sizes = np.array([len(s) for s in sets])
+                digests = np.array([int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(),
+                                                   "little", signed=True) for s in sets])
+                ids = piece.column("id").to_numpy()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(ids, sizes)), pa.array(np.repeat(digests, sizes)),
+                    pa.array(np.repeat(sizes, sizes)),
+                    pa.array(np.concatenate(sets).view(np.int64))],
+                    names=["id", "text", "size", "shingle"])
+    return run
+
+
+def _sharing_rare(texts: DataFrame, waiting: DataFrame, settings: NearDuplicateSettings,
+                  space: Workspace) -> DataFrame:
+    """``(pivot, id)`` pairs of ``waiting (id, component, apart)`` that can still be similar.
+
+    At least one of a pair is ``apart``, and the two are in different components.  Put all
+    shingles in one order, rare ones first: two sets that are 80% alike share one of their first
+    20%, and what follows it is long enough for the rest of what they share.  So texts that
+    only have a common passage, or copies changed too much, never meet.  No link is lost.
+    """
+    percent = settings.percent
+    rows = space.store(texts.join(waiting, "id", "left_semi").mapInArrow(
+        _shingle_rows(settings.words), "id long, text long, size long, shingle long"), "shingles")
+    known = rows.groupBy("shingle").agg(F.count("*").alias("texts"))
+    order = Window.partitionBy("id", "text").orderBy("texts", "shingle")
+    first = (F.col("size") * (100 - percent) / 100).cast("long") + 1
+    rare = space.store(rows.join(known, "shingle").withColumn("place", F.dense_rank().over(order))
+                       .filter((F.col("place") <= first) & (F.col("texts") > 1))
+                       .join(waiting, "id")
+                       .select("shingle", "id", "component", "apart",
+                               F.col("size").alias("n"),
+                               (F.col("size") - F.col("place") + 1).alias("left")), "rare")
+    own = rare.filter("apart").select(
+        "shingle", F.col("id").alias("pivot"), F.col("component").alias("own_component"),
+        F.col("n").alias("own_n"), F.col("left").alias("own_left"))
+    return own.join(rare, "shingle").filter(
+        (F.col("own_component") != F.col("component"))
+        & (~F.col("apart") | (F.col("pivot") < F.col("id")))
+        & (F.least("left", "own_left") * (100 + percent) >= (F.col("n") + F.col("own_n")) * percent)
+    ).select("pivot", "id").distinct()
+
+
 def _far_apart(a: str, b: str) -> Column:
     """Whether two sketches rule out a similarity of 80%.
 
@@ -173,19 +222,17 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
         "band", "pivot", "id", F.coalesce("component", "id").alias("component"))
     heads = placed.filter("id = pivot").select("band", F.col("component").alias("head"))
     mixed = placed.join(heads, "band")
-    left_over = mixed.filter("component <> head").join(
-        named.select("id", "sketch"), "id").select(
-        "band", F.col("id").alias("x"), F.col("component").alias("x_part"),
-        F.col("sketch").alias("x_bits"))
-    rest = mixed.join(left_over.select("band").distinct(), "band", "left_semi").filter(
-        "id <> pivot").join(named.select("id", "sketch"), "id")
-    missed = (left_over.join(rest, "band")
-              .filter((F.col("x_part") != F.col("component"))
-                      & ((F.col("component") == F.col("head")) | (F.col("x") < F.col("id")))
-                      & ~_far_apart("x_bits", "sketch"))
-              .select(F.col("x").alias("pivot"), "id").distinct())
+    apart = F.col("component") != F.col("head")
+    waiting = space.store(mixed.join(mixed.filter(apart).select("band").distinct(), "band", "left_semi")
+                          .groupBy("id", "component").agg(F.max(apart).alias("apart")), "waiting")
+    marks = named.select("id", "sketch")
+    missed = (_sharing_rare(texts, waiting, settings, space)
+              .join(marks, "id")
+              .join(marks.select(F.col("id").alias("pivot"), F.col("sketch").alias("own_sketch")),
+                    "pivot")
+              .filter(~_far_apart("own_sketch", "sketch")).select("pivot", "id").distinct())
     late = space.store(_confirm(missed, texts, settings), "late-links")
-    space.drop("stars", "buckets", "texts")
+    space.drop("stars", "buckets", "texts", "waiting", "shingles", "rare")
 
     final = components(links.unionByName(late).unionByName(
         named.join(classes.withColumnRenamed("id", "first"), "digest")
