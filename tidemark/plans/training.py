@@ -31,6 +31,7 @@ from tidemark.schema import (BATCH_COLUMN, CLEAN_COLUMNS, EXPERIMENT_NAME, FEATU
                              LABEL_COLUMN, MODEL_NAME)
 from tidemark.session import cut_lineage, shared_root, work_dir
 from tidemark.sources import metrics, models, tables
+from tidemark.sources.feature_store import FeatureStore
 
 RESULT_SCHEMA = ("train_rows bigint, test_rows bigint, accuracy double, "
                  "majority_share double, model_version int")
@@ -349,3 +350,11 @@ def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         merge_into_feature_table(path, cleaned_batch)
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+
+
+def merge_by_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the cleaned current batch to a feature table stored by row hash, without moving it."""
+    store = FeatureStore(spark, work_dir(spark, "feature-store"))
+    store.merge(cleaning_jobs.feature_table(spark, data_dir))
+    store.merge(cleaning_jobs.feature_table(spark, data_dir, tables.batch(spark, data_dir)))
+    return store.read()
