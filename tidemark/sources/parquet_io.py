@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.sources.replacing import replace_folder
+
 
 def replace_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path``, replacing whatever the folder held; return the stored table.
 
-    Spark's commit protocol stages files and publishes them on job commit,
-    so a failed write leaves no half-visible output.
+    A failed write keeps the earlier table.  ``df`` may itself read from ``path``.
     """
-    df.write.mode("overwrite").parquet(path)
+    replace_folder(df.sparkSession, path, df.write.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
