@@ -216,6 +216,24 @@ def test_scores_equal_a_plain_count_and_prefer_real_spelling(docs, none):
     assert scoring.score_documents(none, F.lit(False)).count() == 0
 
 
+def test_each_block_of_texts_has_a_file_of_its_own(spark, monkeypatch):
+    """Spark reads many rows of a file at once, which must not be many blocks of text."""
+    from pyspark.sql import functions as F
+    stored = {}
+
+    class Watched(scoring.Workspace):
+        def store(self, df, name, **options):
+            stored[name] = super().store(df, name, **options)
+            return stored[name]
+
+    monkeypatch.setattr(scoring, "Workspace", Watched)
+    rows = spark.createDataFrame([(i, "a few words " * 50_000) for i in range(3)],
+                                 "doc_id long, text string").coalesce(1)
+    scoring.score_documents(rows, F.lit(False), scoring.ScoringSettings(block_bytes=1))
+    per_file = stored["blocks"].groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in per_file] == [1, 1, 1]
+
+
 def plain_ppm(training, text, order=5):
     """Prediction by partial matching with exclusion, one byte at a time."""
     seen = {}

@@ -1,11 +1,14 @@
 """Language-model scores of whole documents, learnt from a part of them.
 
-Texts are read once.  Tasks gather them in blocks: the block's different words,
-how often training documents use them, each document as a list of word numbers,
-and the texts themselves.  Words and byte windows are counted over all blocks,
-scored once each, and sent back to the blocks that use them.  No table here has a
-row for each word or byte of each text, and a very frequent one has one row for
-each block.
+Texts are read once.  Tasks gather them in blocks, with the hashes of each block's
+different words and how often training documents use them.  Words and byte windows
+are counted over all blocks, scored once each, and sent back to the blocks that use
+them.  No table here has a row for each word or byte of each text, and a very frequent
+one has one row for each block.
+
+A block is one row.  Its texts are packed, and each block is stored in a file of its
+own, because Spark reads many rows of a file at once: a task holds one block's texts,
+however many blocks there are.
 """
 
 from __future__ import annotations
@@ -32,64 +35,84 @@ class ScoringSettings:
     block_bytes: int = 32 << 20
 
 
-_BLOCK = ("block long, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, "
-          "places binary, words array<binary>, counts array<bigint>, sizes array<int>, texts binary")
+_BLOCK = ("block long, doc_ids array<bigint>, held_out array<boolean>, sizes array<int>, "
+          "texts binary, words array<bigint>, counts array<bigint>")
+#: Stands for the end of a text among the hashes of words.
+_TEXT_END = 0
+
+
+def _packed(data: bytes) -> bytes:
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, int(size), codec="zstd", asbytes=True)
+
+
+def _text_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words and its end, all in a row, and how many a text has."""
+    hashes, words = np.zeros(0, np.int64), np.zeros(len(at), np.int64)
+    if len(data):
+        starts, ends, words = word_bounds(data, at)
+        hashes = word_hashes(data, starts, ends).view(np.int64)
+    return np.insert(hashes, words[1:], _TEXT_END), np.diff(words) + 1
+
+
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    different, first = np.unique(every[order], return_index=True)
+    return different, np.add.reduceat(np.concatenate(counts)[order], first)
+
+
+class _Tally:
+    """Different keys, and how often training texts have them."""
+
+    def __init__(self):
+        self.keys: list[np.ndarray] = []
+        self.counts: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray, learnt: np.ndarray) -> None:
+        for part, weight in ((keys[learnt], 1), (keys[~learnt], 0)):
+            different, n = np.unique(part, return_counts=True)
+            self.keys.append(different)
+            self.counts.append(n * weight)
+        if sum(map(len, self.keys[1:])) > _GATHERED:
+            self.keys, self.counts = ([x] for x in self.total())
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        return _merged(self.keys, self.counts)
 
 
 class _Block:
-    """Documents of one block; word number 0 is the end of a text."""
+    """Lower-cased documents and a tally of their words."""
 
     def __init__(self):
-        self.numbers: dict[int, int] = {}
-        self.words: list[bytes] = [b""]
-        self.counts = np.zeros(1, np.int64)
-        self.doc_ids, self.held, self.lengths, self.places = [], [], [], []
-        self.sizes, self.texts = [], []
+        self.doc_ids, self.held, self.sizes, self.texts = [], [], [], []
+        self.words = _Tally()
         self.size = 0
 
     def add(self, piece: pa.RecordBatch) -> None:
         data, at = buffers(piece.column("text"))
+        data = LOWER[data]
         held = piece.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        place, words = np.zeros(0, np.int64), np.zeros(len(at), np.int64)
-        if len(data):
-            data = LOWER[data]
-            starts, ends, words = word_bounds(data, at)
-            codes, different = pd.factorize(word_hashes(data, starts, ends))
-            first = np.empty(len(different), dtype=np.int64)
-            first[codes[::-1]] = np.arange(len(codes))[::-1]
-            raw, number = data.tobytes(), np.empty(len(different), dtype=np.int64)
-            for i, (h, w) in enumerate(zip(different.tolist(), first.tolist(), strict=True)):
-                known = self.numbers.get(h)
-                if known is None:
-                    known = self.numbers[h] = len(self.words)
-                    self.words.append(raw[starts[w]:ends[w]])
-                number[i] = known
-            place = number[codes]
-        place = np.insert(place, words[1:], 0)
-        lengths = np.diff(words) + 1
-        counts = np.bincount(place[np.repeat(~held, lengths)], minlength=len(self.words))
-        counts[:len(self.counts)] += self.counts
-        self.counts = counts
+        hashes, lengths = _text_words(data, at)
+        self.words.add(hashes, np.repeat(~held, lengths))
         self.doc_ids += piece.column("doc_id").to_pylist()
         self.held.append(held)
-        self.lengths.append(lengths)
-        self.places.append(place.astype("<u4"))
         self.sizes.append(np.diff(at))
         self.texts.append(data.tobytes())
         self.size += len(data)
 
     def row(self) -> pa.RecordBatch:
+        words, counts = self.words.total()
         return pa.RecordBatch.from_arrays([
             pa.array([uuid.uuid4().int >> 65]), pa.array([self.doc_ids], pa.list_(pa.int64())),
             pa.array([np.concatenate(self.held)], pa.list_(pa.bool_())),
-            pa.array([np.concatenate(self.lengths)], pa.list_(pa.int32())),
-            pa.array([np.concatenate(self.places).tobytes()], pa.binary()),
-            pa.array([self.words], pa.list_(pa.binary())),
-            pa.array([self.counts], pa.list_(pa.int64())),
             pa.array([np.concatenate(self.sizes)], pa.list_(pa.int32())),
-            pa.array([b"".join(self.texts)], pa.binary())],
-            names=["block", "doc_ids", "held_out", "lengths", "places", "words", "counts",
-                   "sizes", "texts"])
+            pa.array([_packed(b"".join(self.texts))], pa.binary()),
+            pa.array([words], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))],
+            names=["block", "doc_ids", "held_out", "sizes", "texts", "words", "counts"])
 
 
 def _gather(block_bytes: int):
@@ -106,26 +129,22 @@ def _gather(block_bytes: int):
     return run
 
 
-#: Text whose windows are held at a time, and different windows that are gathered before merging.
-_RUN_BYTES, _GATHERED = 1 << 19, 1 << 21
+#: Text whose words or windows are held at a time, and different ones gathered before merging.
+_RUN_BYTES, _GATHERED = 1 << 19, 1 << 19
+
 
+def _runs(sizes: np.ndarray, texts: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """A block's texts in runs of about ``_RUN_BYTES``.
 
-def _text_windows(sizes: np.ndarray, texts: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Runs of texts of about ``_RUN_BYTES``: first text, last plus one, their windows."""
-    data = np.frombuffer(texts, dtype=np.uint8)
+    First text, last plus one, their bytes, and where each text starts in these.
+    """
     at = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    data = np.frombuffer(_unpacked(texts, at[-1]), dtype=np.uint8)
     # The ends count too, so many empty texts are cut as well.
     piece = (at[1:] + np.arange(len(sizes))) // _RUN_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:], strict=False):
-        yield a, b, windows(data[at[a]:at[b]], at[a:b + 1] - at[a])
-
-
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    every = np.concatenate(keys)
-    order = np.argsort(every)
-    different, first = np.unique(every[order], return_index=True)
-    return different, np.add.reduceat(np.concatenate(counts)[order], first)
+        yield a, b, data[at[a]:at[b]], at[a:b + 1] - at[a]
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,16 +153,10 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for row in range(batch.num_rows):
             sizes = batch.column("sizes")[row].values.to_numpy()
             held = batch.column("held_out")[row].values.to_numpy(zero_copy_only=False)
-            found, counts = [], []
-            for a, b, keys in _text_windows(sizes, batch.column("texts")[row].as_py()):
-                learnt = np.repeat(~held[a:b].astype(bool), sizes[a:b] + 1)
-                for part, weight in ((keys[learnt], 1), (keys[~learnt], 0)):
-                    different, n = np.unique(part, return_counts=True)
-                    found.append(different)
-                    counts.append(n * weight)
-                if sum(map(len, found[1:])) > _GATHERED:
-                    found, counts = ([x] for x in _merged(found, counts))
-            keys, n = _merged(found, counts)
+            tally = _Tally()
+            for a, b, data, at in _runs(sizes, batch.column("texts")[row].as_py()):
+                tally.add(windows(data, at), np.repeat(~held[a:b].astype(bool), np.diff(at) + 1))
+            keys, n = tally.total()
             yield pa.RecordBatch.from_arrays([
                 pa.repeat(batch.column("block")[row], len(keys)), pa.array(keys), pa.array(n)],
                 names=["block", "window", "n"])
@@ -164,46 +177,45 @@ def score_documents(docs: DataFrame, held_out, settings: ScoringSettings = Scori
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.col("text").cast("string").alias("text"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = space.store(source.mapInArrow(_gather(settings.block_bytes), _BLOCK), "blocks")
-    used = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "block", F.col("pos").alias("number"), F.col("col.words").alias("word"),
-        F.col("col.counts").alias("n"))
+    blocks = space.store(source.mapInArrow(_gather(settings.block_bytes), _BLOCK), "blocks",
+                         maxRecordsPerFile=1)
+    used = blocks.select("block", F.inline(F.arrays_zip(
+        F.col("words").alias("word"), F.col("counts").alias("n"))))
     words = space.store(used.groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)),
                                  F.count_if(F.col("n") > 0)).first()
     seen = space.store(blocks.select("block", "held_out", "sizes", "texts").mapInArrow(
         _count_windows, "block long, window long, n long"), "windows")
     scores = window_scores(seen.groupBy("window").agg(F.sum("n").alias("n")), space)
-    sent = used.select("block", "number", "word").join(words, "word").select(
-        "block", "number", "n", F.lit(None).cast("double").alias("score")).unionByName(
-        seen.select("block", "window").join(scores, "window").select(
-            "block", F.col("window").alias("number"), F.lit(0).cast("long").alias("n"), "score"))
+    sent = used.select("block", "word").join(words, "word").select(
+        "block", F.col("word").alias("key"), "n", F.lit(None).cast("double").alias("score")
+    ).unionByName(seen.select("block", "window").join(scores, "window").select(
+        "block", F.col("window").alias("key"), F.lit(0).cast("long").alias("n"), "score"))
 
     def summed(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        lengths = np.asarray(row["lengths"], dtype=np.int64)
-        starts = np.cumsum(lengths) - lengths
-        place = np.frombuffer(row["places"], dtype="<u4")
-        is_word = sent["score"].isna().to_numpy()
-        number, n = sent["number"].to_numpy()[is_word], sent["n"].to_numpy()[is_word]
-        values = np.zeros((2, len(number)))
-        values[0, number] = n > 0
-        values[1, number] = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        known, base = (np.add.reduceat(v[place], starts) for v in values)
-        index = pd.Index(sent["number"].to_numpy()[~is_word])
-        scores = sent["score"].to_numpy()[~is_word]
-        sizes = np.asarray(row["sizes"], dtype=np.int64) + 1
-        score = np.concatenate([
-            np.add.reduceat(scores[index.get_indexer(keys)], np.cumsum(sizes[a:b]) - sizes[a:b])
-            for a, b, keys in _text_windows(sizes - 1, row["texts"])])
+        key, n, score = (sent[c].to_numpy() for c in ("key", "n", "score"))
+        is_word = np.isnan(score)
+        word, window = pd.Index(key[is_word]), pd.Index(key[~is_word])
+        n, score = n[is_word], score[~is_word]
+        known, base = n > 0, np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        found = []
+        for _, _, data, at in _runs(np.asarray(row["sizes"], dtype=np.int64), row["texts"]):
+            hashes, lengths = _text_words(data, at)
+            place, starts = word.get_indexer(hashes), np.cumsum(lengths) - lengths
+            found.append((lengths, np.add.reduceat(known[place].astype(np.int64), starts),
+                          np.add.reduceat(base[place], starts),
+                          np.add.reduceat(score[window.get_indexer(windows(data, at))],
+                                          at[:-1] + np.arange(len(lengths)))))
+        lengths, n_known, base_score, scores = map(np.concatenate, zip(*found, strict=True))
         return pd.DataFrame({
             "doc_id": pd.array(list(row["doc_ids"]), dtype="Int64"),
             "held_out": np.asarray(row["held_out"], dtype=bool), "n_tokens": lengths,
-            "n_known": known.astype(np.int64), "train_tokens": tokens, "base_score": base,
-            "score": score})
+            "n_known": n_known, "train_tokens": tokens, "base_score": base_score,
+            "score": scores})
 
-    texts = blocks.select(F.col("block").alias("own_block"), "doc_ids", "held_out", "lengths",
-                          "places", "sizes", "texts")
+    texts = blocks.select(F.col("block").alias("own_block"), "doc_ids", "held_out", "sizes",
+                          "texts")
     return texts.groupBy("own_block").cogroup(sent.groupBy("block")).applyInPandas(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
