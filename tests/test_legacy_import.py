@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import types as T
 
 from tidemark.session import work_dir
-from tidemark.sources.legacy_csv import import_lines
+from tidemark.sources.legacy_csv import import_lines, split_lines
 
 SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("months", T.IntegerType()),
                        T.StructField("charge", T.DoubleType()), T.StructField("note", T.StringType())])
@@ -43,3 +43,12 @@ def test_whole_lines_are_kept_and_broken_ones_quarantined(spark):
 
 def test_an_empty_file_gives_no_rows(spark):
     assert imported(spark, [""]) == ([], [])
+
+
+def test_each_line_is_parsed_once(spark):
+    folder = tempfile.mkdtemp(prefix="tidemark-legacy-")
+    with open(os.path.join(folder, "history.csv"), "w", encoding="utf-8") as file:
+        file.write("\n".join(WHOLE))
+    kept, _ = split_lines(spark, folder, SCHEMA)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 1
