@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import forest
 from tidemark.plans import cleaning, training
 
 
@@ -46,3 +47,9 @@ def test_retrain_gate_reports_one_row(spark, small_dir):
     r = rows[0]
     assert (r["action"] == "retrain") == r["drifted_any"]
     assert r["drifted_columns"] == sorted(r["drifted_columns"])
+
+
+def test_the_forest_keeps_no_node_number_for_each_row_and_tree():
+    """For 100 trees these numbers take more room than the rows themselves."""
+    stages = forest.forest_pipeline().getStages()
+    assert not stages[-1].getCacheNodeIds()
