@@ -63,3 +63,13 @@ def test_split_sizes_on_generated_keys(spark, keys, share, seed):
     sides = _sides(out)
     assert sides.get("test", 0) == math.ceil(share * len(keys))
     assert sides.get("test", 0) + sides.get("train", 0) == len(keys)
+
+
+def test_the_stored_copy_holds_no_key_text(spark, monkeypatch):
+    """The text of all values takes more room than the row."""
+    stored = []
+    monkeypatch.setattr(split, "cut_lineage", lambda df: stored.append(df.columns) or df)
+    rows = spark.range(20).select(F.col("id").alias("v"))
+    out = split.exact_split(rows, F.concat_ws("|", F.col("v").cast("string"), F.lit("x")))
+    assert stored == [["v", "_h"]] and out.columns == ["v", "side"]
+    assert out.filter("side = 'test'").count() == 4
