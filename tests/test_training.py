@@ -53,3 +53,18 @@ def test_the_forest_keeps_no_node_number_for_each_row_and_tree():
     """For 100 trees these numbers take more room than the rows themselves."""
     stages = forest.forest_pipeline().getStages()
     assert not stages[-1].getCacheNodeIds()
+
+
+def test_the_forest_shuffles_its_input_once(spark, monkeypatch):
+    """MLlib reads it several times; it is kept until the forest is fitted."""
+    seen = []
+
+    class Reader:
+        def fit(self, data):
+            seen.append((data, data.storageLevel.useDisk, data.count()))
+
+    monkeypatch.setattr(forest, "forest_pipeline", lambda *_: Reader())
+    forest.fit_forest(spark.range(5).select("id", (F.col("id") % 2).alias("y")), ["id"], "y")
+    data, kept, rows = seen[0]
+    assert kept and rows == 5
+    assert not data.storageLevel.useDisk

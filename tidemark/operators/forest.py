@@ -69,7 +69,12 @@ def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS,
     partitions = max(settings.least_partitions, -(-train.count() // settings.partition_rows))
     data = laid_out(train, [*features, label], partitions).withColumn(
         label, F.col(label).cast("double"))
-    return forest_pipeline(features, label, settings).fit(data)
+    # MLlib reads its input several times, and each time would shuffle and sort the table anew.
+    data.persist()
+    try:
+        return forest_pipeline(features, label, settings).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
