@@ -68,3 +68,17 @@ def test_the_forest_shuffles_its_input_once(spark, monkeypatch):
     data, kept, rows = seen[0]
     assert kept and rows == 5
     assert not data.storageLevel.useDisk
+
+
+def test_a_large_table_does_not_multiply_the_node_statistics(spark, monkeypatch):
+    """Every partition shuffles its own statistics of all nodes in each pass."""
+    seen = []
+
+    class Reader:
+        def fit(self, data):
+            pass
+
+    monkeypatch.setattr(forest, "forest_pipeline", lambda *_: Reader())
+    monkeypatch.setattr(forest, "laid_out", lambda df, _, n: seen.append(n) or df)
+    forest.fit_forest(spark.range(20_000_000).select("id", F.lit(1).alias("y")), ["id"], "y")
+    assert seen == [32]
