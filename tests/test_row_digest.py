@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from tidemark.functions.hashing import row_digest
+from tidemark.operators import profiling
+from tidemark.sources import tables
 
 
 def test_digests_tell_rows_apart_as_grouping_does(spark):
@@ -13,3 +15,11 @@ def test_digests_tell_rows_apart_as_grouping_does(spark):
          ("a", "b", -0.0)], "x string, y string, z double")
     by_digest = rows.select(row_digest(rows)).distinct().count()
     assert by_digest == rows.dropDuplicates().count() == 12
+
+
+def test_counting_copies_moves_digests_and_not_rows(spark, small_dir):
+    history = tables.history(spark, small_dir)
+    for report in (profiling.batch_row_counts(history),):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert moved and not any("TotalCharges" in line for line in moved)
