@@ -19,7 +19,7 @@ def test_digests_tell_rows_apart_as_grouping_does(spark):
 
 def test_counting_copies_moves_digests_and_not_rows(spark, small_dir):
     history = tables.history(spark, small_dir)
-    for report in (profiling.batch_row_counts(history),):
+    for report in (profiling.replayed_batches(history), profiling.batch_row_counts(history)):
         plan = report._jdf.queryExecution().executedPlan().toString()
         moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert moved and not any("TotalCharges" in line for line in moved)
