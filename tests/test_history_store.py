@@ -87,3 +87,21 @@ def test_repair_divides_copies_by_the_number_of_loads(spark):
     assert state.entries["2"] == untouched
     assert history.repair_store(spark, root) == []
     assert SnapshotFolder(spark, root).latest() == state
+
+
+def test_storing_batches_needs_no_sort_of_the_rows(spark, monkeypatch):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    some = rows(spark, {20260101: {"one": 2, "none": 1}, 20260102: {"two": 1}})
+    writer, open_files, before = type(some.write), [], spark.conf.get(key)
+    write = writer.parquet
+
+    def noting(self, *args, **options):
+        open_files.append(int(spark.conf.get(key)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", noting)
+    root = work_dir(spark, "unsorted")
+    history.create_store(some, root)
+    assert open_files and min(open_files) > 1
+    assert spark.conf.get(key) == before
+    assert multiset(history.read_store(spark, root)) == multiset(some)
