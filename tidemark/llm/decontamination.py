@@ -78,6 +78,7 @@ def _sums(table: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.nda
 def _summed(texts: DataFrame, function, shape: tuple[int, int]) -> np.ndarray:
     """The sum of the matrices ``function(features, passage starts)`` over all texts.
 
+    The function returns its matrix transposed, so that long columns are filled in one run.
     Tasks send the rows that they have; Spark adds them up by row number, so the
     driver gets one matrix however many tasks there are.
     """
@@ -88,13 +89,13 @@ def _summed(texts: DataFrame, function, shape: tuple[int, int]) -> np.ndarray:
             names=["row", "part"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(shape[::-1])
         for batch in batches:
             for piece in pieces(batch):
                 features, starts = _passages(piece.column("text"), 4 * STEP)
                 if len(starts):
                     total += function(features, starts)
-        yield rows(total, "<f4")
+        yield rows(np.ascontiguousarray(total.T), "<f4")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -128,9 +129,10 @@ def word_vectors(texts: DataFrame, weights: np.ndarray, dimensions: int) -> np.n
             made.append(random * weights[:, None].astype(np.float32))
         seen = _sums(made[0], features, starts)
         passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(features))))
-        out = np.stack([np.bincount(features, column[passage], FEATURES)
-                        for column in np.ascontiguousarray(seen.T)], axis=1)
-        return out * weights[:, None]
+        out = np.empty((width, FEATURES))
+        for i, column in enumerate(np.ascontiguousarray(seen.T, dtype=np.float64)):
+            np.multiply(np.bincount(features, column.take(passage), FEATURES), weights, out=out[i])
+        return out
 
     rough = _summed(texts, range_of, (FEATURES, width))
     if not rough.any():
